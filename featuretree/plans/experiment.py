@@ -250,3 +250,30 @@ def holdout_split_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 __all__ = ["run_experiment", "Experiment", "percent_truncated"]
+
+
+# ---------------------------------------------------------------- logs and files
+
+def prediction_log(scored: DataFrame, iteration: str = "iteration", truth: str = "truth",
+                   prediction: str = "prediction") -> DataFrame:
+    """The stacked test predictions as integers: iteration, classification, prediction."""
+    return scored.select(F.col(iteration).cast("int").alias("iteration"),
+                         F.col(truth).cast("int").alias("classification"),
+                         F.col(prediction).cast("int").alias("prediction"))
+
+
+def write_accuracy_csv(accuracy: DataFrame, path: str) -> None:
+    """``Dataset number, Accuracy`` lines, one per iteration, ascending (one small file)."""
+    write_report_csv(accuracy.orderBy("iteration").select("iteration", "accuracy_pct"), path,
+                     "Dataset number, Accuracy", single_file=True)
+
+
+def write_predictions_csv(log: DataFrame, path: str) -> None:
+    """``Iteration, Classification, Prediction`` lines; a folder of parts, no padding rows."""
+    write_report_csv(log.orderBy("iteration").select("iteration", "classification", "prediction"),
+                     path, "Iteration, Classification, Prediction")
+
+
+def best_iteration(accuracy: DataFrame, group_by=()) -> DataFrame:
+    """The iteration with the highest unrounded accuracy; the earliest wins ties."""
+    return best_per_group(accuracy, "accuracy", "iteration", list(group_by))
