@@ -28,6 +28,7 @@ folder, which keeps the lineage short and survives lost executors.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,6 +43,21 @@ ENTROPY = "entropy"
 # Splits of one level are broadcast to the routing join up to this many rows;
 # beyond it the join is left to the planner (shuffle).
 BROADCAST_SPLITS_MAX_ROWS = 200_000
+# Below this many (row, feature) pairs a level is planned statically: its
+# stages are so small that adaptive re-planning between them costs more than
+# it saves.  Larger levels keep adaptive execution (coalescing, skew splits).
+STATIC_PLAN_MAX_CELLS = 5_000_000
+
+
+@contextmanager
+def _adaptive(spark, enabled: bool):
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true" if enabled else "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def impurity(c0: Column, c1: Column, criterion: Column) -> Column:
@@ -91,25 +107,17 @@ def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_
         (F.col(train_col) if train_col else F.lit(True)).alias("_train"),
         F.lit(1).cast("long").alias("_heap"))
     active = active.checkpoint(eager=True)
+    width, rows_left = active.agg(F.max(F.size("_x")), F.count(F.lit(1))).first()
+    width = width or 0
 
     level_nodes: list[DataFrame] = []
     finished: list[DataFrame] = []
     node_keys = tree_cols + ["_heap"]
     for depth in range(max_depth + 1):
-        nodes = _level_nodes(active, tree_cols, depth, depth < max_depth).checkpoint(eager=True)
+        with _adaptive(spark, rows_left * width > STATIC_PLAN_MAX_CELLS):
+            step, nodes, n_splits, rows_left = _grow_level(active, tree_cols, node_keys, depth,
+                                                           depth < max_depth)
         level_nodes.append(nodes)
-        n_nodes, n_splits = nodes.agg(F.count(F.lit(1)), F.count("feature_index")).first()
-        step_nodes = nodes.select(*node_keys, "feature_index", "threshold", "prediction")
-        if n_nodes <= BROADCAST_SPLITS_MAX_ROWS:
-            step_nodes = F.broadcast(step_nodes)
-        # Every row meets its node: rows at a leaf are finished (held-out rows
-        # keep the leaf's prediction), the others move to a child.
-        go_left = F.element_at(F.col("_x"), F.col("feature_index") + 1) <= F.col("threshold")
-        step = (active.join(step_nodes, node_keys)
-                .withColumn("_heap", F.when(F.col("feature_index").isNull(), F.col("_heap"))
-                            .otherwise(F.col("_heap") * 2
-                                       + F.when(go_left, F.lit(0)).otherwise(F.lit(1))))
-                .checkpoint(eager=True))
         finished.append(step.where(F.col("feature_index").isNull() & ~F.col("_train"))
                         .select(*tree_cols, F.col("_rid").alias(id_col), "prediction"))
         if n_splits == 0:
@@ -126,6 +134,28 @@ def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_
     return GrownTrees(all_nodes.withColumnRenamed("_heap", "heap"), predictions)
 
 
+def _grow_level(active: DataFrame, tree_cols: list[str], node_keys: list[str], depth: int,
+                may_split: bool):
+    """One level: node rows (checkpointed), rows routed to children (checkpointed)."""
+    nodes = _level_nodes(active, tree_cols, depth, may_split).checkpoint(eager=True)
+    n_nodes, n_splits, rows_next = nodes.agg(
+        F.count(F.lit(1)), F.count("feature_index"),
+        F.coalesce(F.sum(F.when(F.col("feature_index").isNotNull(),
+                                F.col("count_0") + F.col("count_1"))), F.lit(0))).first()
+    step_nodes = nodes.select(*node_keys, "feature_index", "threshold", "prediction")
+    if n_nodes <= BROADCAST_SPLITS_MAX_ROWS:
+        step_nodes = F.broadcast(step_nodes)
+    # Every row meets its node: rows at a leaf are finished (held-out rows
+    # keep the leaf's prediction), the others move to a child.
+    go_left = F.element_at(F.col("_x"), F.col("feature_index") + 1) <= F.col("threshold")
+    step = (active.join(step_nodes, node_keys)
+            .withColumn("_heap", F.when(F.col("feature_index").isNull(), F.col("_heap"))
+                        .otherwise(F.col("_heap") * 2
+                                   + F.when(go_left, F.lit(0)).otherwise(F.lit(1))))
+            .checkpoint(eager=True))
+    return step, nodes, n_splits, rows_next
+
+
 _IMPURITY_SQL = """CASE WHEN ({a}) + ({b}) = 0 THEN 0D
   WHEN {crit} = 'gini' THEN 1D - POW(({a}) / (({a}) + ({b})), 2) - POW(({b}) / (({a}) + ({b})), 2)
   ELSE -(CASE WHEN ({a}) > 0 THEN ({a}) / (({a}) + ({b})) * LOG2(({a}) / (({a}) + ({b}))) ELSE 0D END

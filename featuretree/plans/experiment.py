@@ -75,8 +75,10 @@ def run_experiment(prepared: DataFrame, key: str, features: Sequence[str] = PREP
     """
     features = list(features)
     values = ", ".join(f"CAST({q(c)} AS DOUBLE)" for c in features)
+    # The prepared rows come out of the whole extraction; checkpoint them once
+    # so the split, the selection and the trees all read the same stored rows.
     base = prepared.selectExpr(f"{q(key)} AS rid", f"ARRAY({values}) AS xs",
-                               f"CAST({LABEL} AS DOUBLE) AS label")
+                               f"CAST({LABEL} AS DOUBLE) AS label").checkpoint(eager=True)
     splits = holdout_series(base, ["rid"], seeds, ratio).checkpoint(eager=True)
 
     if select_on == "all":
