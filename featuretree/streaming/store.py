@@ -46,15 +46,21 @@ class BatchStore:
                 .where(F.col("batch_id") == F.col("_last")).drop("_last", "batch_id"))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
-                 pattern: str | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` arriving in ``folder``.
+def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    """Stream the Parquet files of table ``name`` under ``folder``.
 
-    Files are picked by name (``<name>.parquet`` unless ``pattern`` is given),
-    so several tables can share a landing folder.
+    ``<folder>/<name>.parquet`` is either a folder of part files, where new
+    parts land, or a single file; in that case the file is picked out of
+    ``folder`` by name, so several tables can share one landing folder.
     """
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern or f"{name}.parquet").parquet(folder))
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def run_available(query_builder, checkpoint: str):
