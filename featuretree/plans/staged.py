@@ -34,10 +34,13 @@ def stage_root(spark: SparkSession, base_dir: str) -> str:
     return f"{work_dir(spark)}/staged_extract-{tag}"
 
 
-def run_staged_extract(spark: SparkSession, base_dir: str,
-                       stop_after: int | None = None) -> DataFrame:
-    """Run (or resume) the staged extraction; ``stop_after`` simulates a stop."""
-    root = stage_root(spark, base_dir)
+def run_staged_extract(spark: SparkSession, base_dir: str, stop_after: int | None = None,
+                       root: str | None = None) -> DataFrame:
+    """Run (or resume) the staged extraction; ``stop_after`` simulates a stop.
+
+    ``root`` overrides the stage folder (by default one per source folder).
+    """
+    root = root or stage_root(spark, base_dir)
     builders = {
         "batting_rollup": lambda: C.career_rollup(spark, base_dir, C.BATTING),
         "fielding_rollup": lambda: C.career_rollup(spark, base_dir, C.FIELDING),
