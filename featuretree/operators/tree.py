@@ -21,8 +21,9 @@ Each level is a handful of distributed steps:
 Many trees (criteria × holdout iterations) grow together: the tree columns
 are part of every key.  Held-out rows travel down the same levels without
 contributing to the counts, so predictions come out of the growth loop.
-Every level's rows and nodes are checkpointed to the shared checkpoint
-folder, which keeps the lineage short and survives lost executors.
+Every level's rows and nodes are written as Parquet to the shared checkpoint
+folder and read back (:func:`featuretree.session.materialize`), which keeps
+the lineage short, survives lost executors and sizes each level by its files.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuretree.operators.ordering import global_row_number
-from featuretree.session import checkpoint_dir
+from featuretree.session import materialize
 
 GINI = "gini"
 ENTROPY = "entropy"
@@ -98,7 +99,6 @@ def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_
     'gini', 'entropy' or a column holding one of them per tree.
     """
     spark = rows.sparkSession
-    checkpoint_dir(spark)
     tree_cols = list(tree_cols)
     crit = F.lit(criterion) if isinstance(criterion, str) else criterion
     active = rows.select(
@@ -106,7 +106,7 @@ def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_
         F.col(label_col).cast("double").alias("_y"), crit.alias("_crit"),
         (F.col(train_col) if train_col else F.lit(True)).alias("_train"),
         F.lit(1).cast("long").alias("_heap"))
-    active = active.checkpoint(eager=True)
+    active = materialize(active, "tree-rows")
     width, rows_left = active.agg(F.max(F.size("_x")), F.count(F.lit(1))).first()
     width = width or 0
 
@@ -136,8 +136,8 @@ def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_
 
 def _grow_level(active: DataFrame, tree_cols: list[str], node_keys: list[str], depth: int,
                 may_split: bool):
-    """One level: node rows (checkpointed), rows routed to children (checkpointed)."""
-    nodes = _level_nodes(active, tree_cols, depth, may_split).checkpoint(eager=True)
+    """One level: node rows and rows routed to children, both materialized."""
+    nodes = materialize(_level_nodes(active, tree_cols, depth, may_split), "tree-nodes")
     n_nodes, n_splits, rows_next = nodes.agg(
         F.count(F.lit(1)), F.count("feature_index"),
         F.coalesce(F.sum(F.when(F.col("feature_index").isNotNull(),
@@ -148,11 +148,12 @@ def _grow_level(active: DataFrame, tree_cols: list[str], node_keys: list[str], d
     # Every row meets its node: rows at a leaf are finished (held-out rows
     # keep the leaf's prediction), the others move to a child.
     go_left = F.element_at(F.col("_x"), F.col("feature_index") + 1) <= F.col("threshold")
-    step = (active.join(step_nodes, node_keys)
-            .withColumn("_heap", F.when(F.col("feature_index").isNull(), F.col("_heap"))
-                        .otherwise(F.col("_heap") * 2
-                                   + F.when(go_left, F.lit(0)).otherwise(F.lit(1))))
-            .checkpoint(eager=True))
+    step = materialize(
+        active.join(step_nodes, node_keys)
+        .withColumn("_heap", F.when(F.col("feature_index").isNull(), F.col("_heap"))
+                    .otherwise(F.col("_heap") * 2
+                               + F.when(go_left, F.lit(0)).otherwise(F.lit(1)))),
+        "tree-step")
     return step, nodes, n_splits, rows_next
 
 
@@ -261,8 +262,9 @@ def route(nodes: DataFrame, rows: DataFrame, tree_cols: Sequence[str], features_
                     .drop("feature_index", "threshold", "heap"))
         inner = at.where(F.col("feature_index").isNotNull())
         go_left = F.element_at(F.col(features_col), F.col("feature_index") + 1) <= F.col("threshold")
-        current = (inner.withColumn("heap", F.col("heap") * 2 + F.when(go_left, 0).otherwise(1))
-                   .drop("feature_index", "threshold", "prediction").checkpoint(eager=True))
+        current = materialize(
+            inner.withColumn("heap", F.col("heap") * 2 + F.when(go_left, 0).otherwise(1))
+            .drop("feature_index", "threshold", "prediction"), "tree-route")
         if current.isEmpty():
             break
     out = done[0]

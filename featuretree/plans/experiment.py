@@ -29,7 +29,7 @@ from featuretree.plans import career as C
 from featuretree.plans.prepare import LABEL, PREPARED_FEATURES, feature_csv_prepare, prepared_corrected
 from featuretree.sources import catalog
 from featuretree.sources.feature_csv import write_report_csv
-from featuretree.session import work_dir
+from featuretree.session import materialize, work_dir
 
 SEEDS = (0, 2, 4, 6, 8)
 CRITERIA = ("gini", "entropy")
@@ -75,11 +75,12 @@ def run_experiment(prepared: DataFrame, key: str, features: Sequence[str] = PREP
     """
     features = list(features)
     values = ", ".join(f"CAST({q(c)} AS DOUBLE)" for c in features)
-    # The prepared rows come out of the whole extraction; checkpoint them once
-    # so the split, the selection and the trees all read the same stored rows.
-    base = prepared.selectExpr(f"{q(key)} AS rid", f"ARRAY({values}) AS xs",
-                               f"CAST({LABEL} AS DOUBLE) AS label").checkpoint(eager=True)
-    splits = holdout_series(base, ["rid"], seeds, ratio).checkpoint(eager=True)
+    # The prepared rows come out of the whole extraction; store them once so
+    # the split, the selection and the trees all read the same rows.
+    base = materialize(prepared.selectExpr(f"{q(key)} AS rid", f"ARRAY({values}) AS xs",
+                                           f"CAST({LABEL} AS DOUBLE) AS label"),
+                       "experiment-rows")
+    splits = materialize(holdout_series(base, ["rid"], seeds, ratio), "experiment-splits")
 
     if select_on == "all":
         scores = chi2_scores(prepared, features, LABEL)
@@ -95,7 +96,7 @@ def run_experiment(prepared: DataFrame, key: str, features: Sequence[str] = PREP
         selected = _selected_per_iteration(scores, features, k)
     else:
         raise ValueError("select_on must be 'all' or 'train'")
-    selected = selected.checkpoint(eager=True)
+    selected = materialize(selected, "experiment-selected")
 
     # One row per (criterion, iteration, row); the per-iteration selection is
     # a table of one row per iteration, so broadcasting it is bounded.
@@ -106,8 +107,8 @@ def run_experiment(prepared: DataFrame, key: str, features: Sequence[str] = PREP
     grown = grow_trees(rows, TREE, "rid", "x", "label", F.col("criterion"), "_train",
                        max_depth=max_depth)
     truth = splits.where(F.col("is_test")).select("iteration", "rid", F.col("label").alias("truth"))
-    predictions = grown.predictions.join(truth, ["iteration", "rid"]).select(
-        *TREE, "rid", "truth", "prediction").checkpoint(eager=True)
+    predictions = materialize(grown.predictions.join(truth, ["iteration", "rid"]).select(
+        *TREE, "rid", "truth", "prediction"), "experiment-predictions")
     acc = accuracy_percent(predictions, TREE, "truth", "prediction")
     accuracy = acc.select(*TREE, F.col("n").alias("test_rows"), "correct",
                           (F.col("correct") * F.lit(100.0) / F.col("n")).alias("accuracy"),

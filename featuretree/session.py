@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "featuretree.work.dir"
 
@@ -51,6 +52,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    Like an eager checkpoint this cuts the lineage and keeps the rows safe
+    from lost executors.  Unlike a checkpoint, the table read back is sized by
+    its files: a checkpoint keeps the size estimate of the plan it replaced,
+    and in a loop that joins rows with a table derived from the same rows
+    (tree growth) that estimate squares on every pass until planning alone
+    exhausts the driver's memory.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for tables, exports and stream state written by the jobs.
 
