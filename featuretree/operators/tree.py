@@ -48,6 +48,9 @@ BROADCAST_SPLITS_MAX_ROWS = 200_000
 # stages are so small that adaptive re-planning between them costs more than
 # it saves.  Larger levels keep adaptive execution (coalescing, skew splits).
 STATIC_PLAN_MAX_CELLS = 5_000_000
+# Node ids are heap positions in a long (root 1, children 2h and 2h+1), which
+# holds every node down to this depth.
+DEEPEST_LEVEL = 62
 
 
 @contextmanager
@@ -90,14 +93,18 @@ class GrownTrees:
 
 def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_col: str,
                label_col: str, criterion: Column | str, train_col: str | None = None,
-               max_depth: int = 40) -> GrownTrees:
+               max_depth: int | None = None) -> GrownTrees:
     """Grow one tree per distinct value of ``tree_cols``.
 
     ``rows``: tree columns, a row id, ``features_col`` (array<double>, the
     same length within a tree), a 0/1 label and optionally ``train_col``
     (rows with False are routed but not learned from).  ``criterion`` is
     'gini', 'entropy' or a column holding one of them per tree.
+    With ``max_depth`` None the trees grow until every leaf is pure or has
+    no varying feature.
     """
+    if max_depth is not None and max_depth > DEEPEST_LEVEL:
+        raise ValueError(f"max_depth must be at most {DEEPEST_LEVEL}")
     spark = rows.sparkSession
     tree_cols = list(tree_cols)
     crit = F.lit(criterion) if isinstance(criterion, str) else criterion
@@ -113,15 +120,19 @@ def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_
     level_nodes: list[DataFrame] = []
     finished: list[DataFrame] = []
     node_keys = tree_cols + ["_heap"]
-    for depth in range(max_depth + 1):
+    last = DEEPEST_LEVEL if max_depth is None else max_depth
+    for depth in range(last + 1):
+        may_split = max_depth is None or depth < max_depth
         with _adaptive(spark, rows_left * width > STATIC_PLAN_MAX_CELLS):
             step, nodes, n_splits, rows_left = _grow_level(active, tree_cols, node_keys, depth,
-                                                           depth < max_depth)
+                                                           may_split)
         level_nodes.append(nodes)
         finished.append(step.where(F.col("feature_index").isNull() & ~F.col("_train"))
                         .select(*tree_cols, F.col("_rid").alias(id_col), "prediction"))
         if n_splits == 0:
             break
+        if depth == DEEPEST_LEVEL:
+            raise ValueError(f"trees need more than {DEEPEST_LEVEL} levels to become pure")
         active = step.where(F.col("feature_index").isNotNull()).drop(
             "feature_index", "threshold", "prediction")
 
@@ -249,7 +260,7 @@ def node_table(nodes: DataFrame, tree_cols: Sequence[str], names: DataFrame | No
 
 
 def route(nodes: DataFrame, rows: DataFrame, tree_cols: Sequence[str], features_col: str,
-          max_depth: int = 40) -> DataFrame:
+          max_depth: int = DEEPEST_LEVEL) -> DataFrame:
     """Predict rows with already grown trees: rows walk down one level per join."""
     tree_cols = list(tree_cols)
     keys = tree_cols + ["heap"]

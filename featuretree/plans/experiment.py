@@ -68,7 +68,7 @@ def _selected_per_iteration(scores: DataFrame, features: Sequence[str], k: int)
 def run_experiment(prepared: DataFrame, key: str, features: Sequence[str] = PREPARED_FEATURES,
                    k: int = 10, ratio: float = 0.2, seeds: Sequence[int] = SEEDS,
                    criteria: Sequence[str] = CRITERIA, select_on: str = "all",
-                   max_depth: int = 40) -> Experiment:
+                   max_depth: int | None = None) -> Experiment:
     """Run every (criterion, iteration) of the experiment on ``prepared`` rows.
 
     ``prepared`` has a unique ``key``, the numeric ``features`` and ``label``.

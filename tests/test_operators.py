@@ -286,6 +286,19 @@ def test_zero_gain_split_is_taken(spark):
     assert len(nodes) == 7
 
 
+def test_depth_limit_stops_growth_and_default_grows_to_purity(spark):
+    labels = [0, 1] * 8
+    rows = [(i, [float(i)], float(y)) for i, y in enumerate(labels)]
+    df = spark.createDataFrame(rows, "rid int, x array<double>, y double").withColumn("t", F.lit(1))
+    shallow = grow_trees(df, ["t"], "rid", "x", "y", "gini", max_depth=1).nodes.collect()
+    assert len(shallow) == 3 and max(n.depth for n in shallow) == 1
+    full = node_table(grow_trees(df, ["t"], "rid", "x", "y", "gini").nodes, ["t"]).collect()
+    leaves = [n for n in full if n.feature is None]
+    assert len(leaves) == 16 and all(min(n.count_0, n.count_1) == 0 for n in leaves)
+    with pytest.raises(ValueError):
+        grow_trees(df, ["t"], "rid", "x", "y", "gini", max_depth=63)
+
+
 def test_tree_laws_and_routing(spark):
     import random
     rnd = random.Random(3)
