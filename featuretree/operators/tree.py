@@ -282,3 +282,30 @@ def route(nodes: DataFrame, rows: DataFrame, tree_cols: Sequence[str], features_
     for part in done[1:]:
         out = out.unionByName(part)
     return out
+
+
+def feature_importance(nodes: DataFrame, tree_cols: Sequence[str], names: DataFrame,
+                       names_col: str = "feature_names") -> DataFrame:
+    """Share of each tree's total impurity decrease contributed by each feature.
+
+    A split node's decrease is ``n·impurity`` minus the same sum over its two
+    children; per tree the decreases are summed by feature and divided by
+    their total (a tree without splits gives every feature 0).  ``names``
+    holds each tree's feature names, so unused features are listed with 0.
+    Only the node table is read: the cost grows with the trees, not the rows.
+    """
+    tree_cols = list(tree_cols)
+    weighted = (F.col("count_0") + F.col("count_1")) * F.col("impurity")
+    children = (nodes.select(*tree_cols, F.floor(F.col("heap") / 2).cast("long").alias("heap"),
+                             weighted.alias("_w"))
+                .groupBy(*tree_cols, "heap").agg(F.sum("_w").alias("_child_w")))
+    gains = (nodes.where(F.col("feature_index").isNotNull())
+             .join(children, tree_cols + ["heap"])
+             .groupBy(*tree_cols, "feature_index")
+             .agg(F.sum(weighted - F.col("_child_w")).alias("_gain")))
+    listed = names.select(*tree_cols, F.posexplode(names_col).alias("feature_index", "feature"))
+    per_feature = listed.join(gains, tree_cols + ["feature_index"], "left").fillna(0.0, ["_gain"])
+    total = F.sum("_gain").over(Window.partitionBy(*tree_cols))
+    return per_feature.select(
+        *tree_cols, "feature_index", "feature",
+        F.when(total > 0, F.col("_gain") / total).otherwise(F.lit(0.0)).alias("importance"))

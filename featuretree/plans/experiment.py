@@ -24,7 +24,7 @@ from featuretree.operators.metrics import (accuracy_percent, best_per_group, bin
 from featuretree.operators.ordering import global_row_number
 from featuretree.operators.selection import chi2_scores, rank_features
 from featuretree.operators.split import holdout_series
-from featuretree.operators.tree import grow_trees, node_table
+from featuretree.operators.tree import feature_importance, grow_trees, node_table
 from featuretree.plans import career as C
 from featuretree.plans.prepare import LABEL, PREPARED_FEATURES, feature_csv_prepare, prepared_corrected
 from featuretree.sources import catalog
@@ -145,6 +145,14 @@ def best_tree_nodes_df(exp: Experiment) -> DataFrame:
                     "count_0", "count_1", "impurity", "prediction"))
 
 
+def best_tree_feature_importance_df(exp: Experiment) -> DataFrame:
+    best = best_iterations(exp).select(*TREE)
+    names = exp.selected.join(best, "iteration")
+    return (feature_importance(exp.nodes.join(best, TREE), TREE, names)
+            .select("criterion", "iteration", (F.col("feature_index") + 1).alias("position"),
+                    "feature", "importance"))
+
+
 def write_experiment_outputs(exp: Experiment, out_dir: str) -> None:
     """Accuracy and prediction CSVs per criterion; node table and class report of the best tree."""
     for crit in CRITERIA:
@@ -208,6 +216,11 @@ def best_tree_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return best_tree_nodes_df(corrected_experiment(spark, base_dir, "train"))
 
 
+def best_tree_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per criterion, how much each selected feature drives the best holdout tree."""
+    return best_tree_feature_importance_df(corrected_experiment(spark, base_dir, "train"))
+
+
 def repeated_holdout_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     exp = corrected_experiment(spark, base_dir, "all")
     return exp.accuracy.select(*TREE, "test_rows", "correct", "accuracy")

@@ -17,7 +17,7 @@ from featuretree.operators.relational import not_in, stack_sources
 from featuretree.operators.rollup import entity_rollup
 from featuretree.operators.selection import chi2_scores, rank_features, select_k_best
 from featuretree.operators.split import holdout_series, holdout_split
-from featuretree.operators.tree import grow_trees, node_table
+from featuretree.operators.tree import feature_importance, grow_trees, node_table
 from featuretree.plans import career as C
 from featuretree.plans.prepare import prepare_rows
 from featuretree.sources.feature_csv import (read_feature_csv, read_report_csv,
@@ -299,6 +299,37 @@ def test_depth_limit_stops_growth_and_default_grows_to_purity(spark):
         grow_trees(df, ["t"], "rid", "x", "y", "gini", max_depth=63)
 
 
+def test_feature_importance_matches_node_sums(spark):
+    import random
+    rnd = random.Random(11)
+    rows = []
+    for t in ("a", "b"):
+        for i in range(120):
+            x = [float(rnd.randint(0, 5)), float(rnd.randint(0, 2)), 7.0]
+            y = float(x[0] > 2 if rnd.random() < 0.85 else x[1] > 0)
+            rows.append((t, i, x, y))
+    df = spark.createDataFrame(rows, "t string, rid int, x array<double>, y double")
+    nodes = grow_trees(df, ["t"], "rid", "x", "y", "gini").nodes
+    names = spark.createDataFrame([("a", ["f0", "f1", "f2"]), ("b", ["f0", "f1", "f2"])],
+                                  "t string, feature_names array<string>")
+    got = {(r.t, r.feature): r.importance
+           for r in feature_importance(nodes, ["t"], names).collect()}
+    by_heap = {(n.t, n.heap): n for n in nodes.collect()}
+    for t in ("a", "b"):
+        gain = [0.0, 0.0, 0.0]
+        for (tree, heap), n in by_heap.items():
+            if tree != t or n.feature_index is None:
+                continue
+            kids = [by_heap[(t, 2 * heap)], by_heap[(t, 2 * heap + 1)]]
+            gain[n.feature_index] += ((n.count_0 + n.count_1) * n.impurity
+                                      - sum((k.count_0 + k.count_1) * k.impurity for k in kids))
+        total = sum(gain)
+        for i in range(3):
+            assert math.isclose(got[(t, f"f{i}")], gain[i] / total, abs_tol=1e-9)
+        assert got[(t, "f2")] == 0.0
+        assert math.isclose(sum(got[(t, f"f{i}")] for i in range(3)), 1.0, rel_tol=1e-9)
+
+
 def test_tree_laws_and_routing(spark):
     import random
     rnd = random.Random(3)
