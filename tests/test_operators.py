@@ -286,6 +286,19 @@ def test_zero_gain_split_is_taken(spark):
     assert len(nodes) == 7
 
 
+def test_materialize_keeps_rows_and_reads_from_the_checkpoint_folder(spark):
+    from featuretree.session import checkpoint_dir, materialize
+    rows = [(1, "a", [1.0]), (1, "a", [1.0]), (2, None, None), (3, "", [])]
+    df = spark.createDataFrame(rows, "k int, s string, x array<double>")
+    stored = materialize(df.where(F.col("k") > 0), "test-rows")
+    assert sorted(map(tuple, stored.collect()), key=repr) == sorted(
+        [(k, s, x) for k, s, x in rows], key=repr)
+    from urllib.parse import urlparse
+    folder = urlparse(checkpoint_dir(spark)).path.rstrip("/")
+    files = [urlparse(f).path for f in stored.inputFiles()]
+    assert files and all(f.startswith(folder + "/tables/test-rows-") for f in files)
+
+
 def test_depth_limit_stops_growth_and_default_grows_to_purity(spark):
     labels = [0, 1] * 8
     rows = [(i, [float(i)], float(y)) for i, y in enumerate(labels)]
