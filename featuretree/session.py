@@ -52,6 +52,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def new_table_path(spark: SparkSession, label: str) -> str:
+    """A path under the checkpoint folder that nothing else uses."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
@@ -63,7 +68,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     exhausts the driver's memory.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
+    path = new_table_path(spark, label)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
