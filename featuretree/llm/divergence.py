@@ -7,7 +7,9 @@ its Jensen-Shannon distance to even the nearest reference is too large, for
 either histogram, provided that it is long enough for the histogram to mean
 something.  Fixed rules on length and repetition come before that.
 
-Everything is built from SQL functions, so texts never leave the JVM.
+Everything is built from SQL functions, so texts never leave the JVM, and each
+text is read once: the references and the verdicts both come from the stored
+measures.
 """
 
 from __future__ import annotations
@@ -18,19 +20,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretree.llm.frames import WORD_BREAK, col
+from featuretree.llm.frames import WORD_BREAK, col, free_name
+from featuretree.session import materialize
 
 # The most common words of each language.
 COMMON_WORDS = {
-    "en": ("the", "of", "and", "to", "in", "a", "is", "that", "for", "on", "was", "with"),
-    "de": ("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf"),
-    "es": ("de", "la", "que", "el", "en", "y", "a", "los", "del", "se", "las", "por"),
-    "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est"),
+    "en": ("the", "of", "and", "to", "in", "a", "is", "that", "for", "on"),
+    "de": ("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "ist"),
+    "es": ("de", "la", "que", "el", "en", "y", "a", "los", "del", "se"),
+    "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "du", "que"),
 }
 _LISTED = sorted({w for words in COMMON_WORDS.values() for w in words})
-# Classes of characters as regular expressions; letters in lower case and all else are the rest.
-_CLASSES = (r"[\p{Lu}]", r"[0-9]", r"[.,;:!?'\"()\-]", r"[ \t-\r]", "[#*$%&|<>]")
-SYMBOLS = _CLASSES[-1]
+_LONGEST = max(map(len, _LISTED))
+SYMBOLS = "[#*$%&|<>]"
+# Classes of characters besides white space; letters in lower case and all else are the rest.
+_CLASSES = (r"\p{Lu}", "[0-9]", r"[.,;:!?'\"()\-]", SYMBOLS)
+
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "length", "chars", "common")
 
 Reference = Mapping[str, tuple[list[float], list[float]]]
 
@@ -41,115 +47,119 @@ class Limits:
 
     min_words: int = 50
     max_repeated_percent: int = 50
-    char_distance: float = 0.25
-    char_min_length: int = 200
-    word_distance: float = 0.6
+    char_distance: float = 0.2
+    char_min_length: int = 600
+    word_distance: float = 0.285
     word_min_words: int = 100
 
 
-def _times(text: str, char_class: str) -> Column:
-    """How many characters of the class the text has."""
-    return F.size(F.split(text, char_class, -1)) - 1
+def _repeated_words(places: Column) -> Column:
+    """Words covered by the three-word windows that start at the sorted ``places``."""
+    start = F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n"))
+    return F.aggregate(places, start, lambda a, p: F.struct(
+        p.alias("last"), (a["n"] + F.least(p - a["last"], F.lit(3))).alias("n")), lambda a: a["n"])
 
 
-def _with_histograms(docs: DataFrame, text: str) -> DataFrame:
-    """Add ``_text``, ``_words``, ``_classes`` and the histograms ``_chars`` and ``_common``.
+def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add the struct ``measures`` of each whole text; a null text counts as an empty one.
 
-    The histograms hold shares that sum to 1, or only zeros for an empty text.
+    It holds n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words,
+    and the histograms ``chars`` and ``common``, whose shares sum to 1 or, for a
+    text without words, to 0.  The name gets underscores if ``docs`` has it.
     """
-    listed = F.array(*map(F.lit, _LISTED))
-    short = max(map(len, _LISTED))
-    found = (docs.withColumn("_text", F.coalesce(col(text), F.lit("")))
-             .withColumn("_words", F.filter(F.split("_text", WORD_BREAK), lambda w: w != ""))
-             .withColumns({
-                 "_known": F.filter(F.transform(F.filter("_words", lambda w: F.length(w) <= short), F.lower),
-                                    lambda w: F.array_contains(listed, w)),
-                 "_classes": F.array(*(_times("_text", c) for c in _CLASSES)),
-                 "_length": F.length("_text")}))
-    chars = [F.col("_classes")[i] for i in range(len(_CLASSES))]
-    chars.append(F.col("_length") - sum(chars))
-    known = [F.size("_known") - F.size(F.array_remove("_known", w)) for w in _LISTED]
-    known.append(F.size("_words") - F.size("_known"))
-    return found.withColumns({
-        "_chars": F.array(*(c / F.greatest("_length", F.lit(1)) for c in chars)),
-        "_common": F.array(*(k / F.greatest(F.size("_words"), F.lit(1)) for k in known))})
-
-
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang",
+    rest = [col(c) for c in docs.columns]
+    row, m = free_name(docs, "_row"), free_name(docs, "measures")
+    step = docs.select(F.struct(*rest).alias(row), F.coalesce(col(text), F.lit("")).alias("text"))
+    step = step.withColumn("words", F.array_remove(F.split("text", WORD_BREAK), ""))
+    step = step.withColumns({
+        "windows": F.when(F.size("words") > 3, F.transform(
+            F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))),
+            lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))),
+        "known": F.array_remove(F.transform(
+            F.filter("words", lambda w: F.length(w) <= _LONGEST),
+            lambda w: F.array_position(F.array(*map(F.lit, _LISTED)), F.lower(w)).cast("int")), 0),
+        "lines": F.filter(F.split("text", "\n"), lambda x: F.length(F.btrim(x, F.lit(" \t\n\x0b\f\r"))) > 0),
+        "word_chars": F.length(F.array_join("words", "")),
+        "length": F.length("text"),
+        "classes": F.array(*(F.size(F.split("text", c, -1)) - 1 for c in _CLASSES)),
+        "n_words": F.size("words"),
+    }).drop("text", "words")
+    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
+    step = step.withColumn("sorted", F.when(repeats, F.sort_array(
+        F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))).drop("windows")
+    places = F.array_sort(F.transform(F.filter("sorted", lambda x, i: (
+        (F.get("sorted", i - 1)["h"] == x["h"]) | (F.get("sorted", i + 1)["h"] == x["h"]))), lambda x: x["i"]))
+    step = step.withColumn("places", places).drop("sorted")
+    classes = [F.col("classes")[i] for i in range(len(_CLASSES))]
+    chars = [*classes, F.col("length") - F.col("word_chars"), F.col("word_chars") - sum(classes)]
+    known = [F.size("known") - F.size(F.array_remove("known", i + 1)) for i in range(len(_LISTED))]
+    known.append(F.col("n_words") - F.size("known"))
+    return step.select(f"{row}.*", F.struct(
+        F.col("n_words").cast("long").alias("n_words"),
+        F.col("word_chars").cast("long").alias("word_chars"),
+        F.col("classes")[_CLASSES.index(SYMBOLS)].cast("long").alias("n_symbols"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        F.coalesce(_repeated_words(F.col("places")), F.lit(0)).cast("long").alias("n_repeat_words"),
+        F.col("length").alias("length"),
+        F.array(*(c / F.greatest("length", F.lit(1)) for c in chars)).alias("chars"),
+        F.array(*(k / F.greatest("n_words", F.lit(1)) for k in known)).alias("common"),
+    ).alias(m))
+
+
+def language_references(measured: DataFrame, lang: str = "lang", measures: str = "measures",
                         limits: Limits = Limits()) -> Reference:
     """Mean histograms of each language of :data:`COMMON_WORDS` over all its documents.
 
-    Documents below the least number of words don't count.  The result is a
-    few hundred numbers however large the corpus is.
+    Documents that break the fixed rules don't count.  The result is a few
+    hundred numbers however large the corpus is.
     """
-    texts = docs.select(col(text).alias("text"), col(lang).alias("lang"))
-    shares = (_with_histograms(texts.where(F.col("lang").isin(*COMMON_WORDS)), "text")
-              .where(F.size("_words") >= limits.min_words))
-    means = [F.avg(F.col(name)[i]).alias(f"{name}{i}") for name, n in
-             (("_chars", len(_CLASSES) + 1), ("_common", len(_LISTED) + 1)) for i in range(n)]
-    cut = len(_CLASSES) + 2
-    return {row[0]: (list(row[1:cut]), list(row[cut:]))
-            for row in shares.groupBy("lang").agg(*means).collect()}
-
-
-def _distance(shares: str, reference: list[float]) -> Column:
-    """Jensen-Shannon distance with logarithms to base 2."""
-    def part(p: Column, q: Column) -> Column:
-        return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
-
-    terms = F.zip_with(shares, F.array(*map(F.lit, reference)), lambda p, q: part(p, q) + part(q, p))
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
+    rows = (measured.select(col(lang).alias("lang"), col(measures).alias("m"))
+            .where(F.col("lang").isin(*COMMON_WORDS) & ~_breaks_rules(F.col("m"), limits)))
+    means = [F.avg(F.col("m")[name][i]).alias(f"{name}{i}") for name, n in
+             (("chars", len(_CLASSES) + 2), ("common", len(_LISTED) + 1)) for i in range(n)]
+    cut = len(_CLASSES) + 3
+    return {r[0]: (list(r[1:cut]), list(r[cut:])) for r in rows.groupBy("lang").agg(*means).collect()}
 
 
-def _nearest(shares: str, references: list[list[float]]) -> Column:
-    distances = [_distance(shares, r) for r in references]
-    return F.array_min(F.array(*distances)) if distances else F.lit(0.0)
+def _breaks_rules(m: Column, limits: Limits) -> Column:
+    return ((m["n_words"] < limits.min_words)
+            | (100 * m["n_repeat_words"] > limits.max_repeated_percent * m["n_words"]))
 
 
-def _repeated_words() -> Column:
-    """Words inside a three-word window that the text has more than once.
+def _nearest(shares: Column, references: list[list[float]]) -> Column:
+    """Smallest Jensen-Shannon distance, with logarithms to base 2, to a reference."""
+    def part(p: Column, q: Column) -> Column:
+        return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
-    ``_sorted`` holds the windows' hashes with their places, equal ones side by
-    side.  Each repeated window adds the words up to the next one's start.
-    """
-    same = F.filter("_sorted", lambda x, i: (
-        (F.get("_sorted", i - 1)["h"] == x["h"]) | (F.get("_sorted", i + 1)["h"] == x["h"])))
-    places = F.array_sort(F.transform(same, lambda x: x["i"]))
-    start = F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n"))
-    return F.aggregate(places, start, lambda a, p: F.struct(
-        p.alias("last"), (a["n"] + F.least(p - a["last"], F.lit(3))).alias("n")), lambda a: a["n"])
+    distances = [F.sqrt(F.greatest(F.lit(0.0), F.aggregate(
+        F.zip_with(shares, F.array(*map(F.lit, ref)), lambda p, q: part(p, q) + part(q, p)),
+        F.lit(0.0), lambda a, x: a + x) / 2)) for ref in references]
+    return F.least(*distances) if len(distances) > 1 else distances[0] if distances else F.lit(0.0)
 
 
-def with_quality(docs: DataFrame, references: Reference, text: str = "text",
+def with_verdict(measured: DataFrame, references: Reference, measures: str = "measures",
                  limits: Limits = Limits()) -> DataFrame:
-    """Add the measures of each whole text and the verdict ``kept``.
+    """Add to the measures base_failed, char_distance, word_distance and kept.
 
-    Added are n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, char_distance, word_distance and kept, in place of columns
-    that already have such a name.  A null text counts as an empty one, has no
-    words and is not kept.  Without any reference only the fixed rules decide.
+    A text without words is not kept.  Without any reference only the fixed
+    rules decide.
     """
-    measured = _with_histograms(docs, text).withColumn("n_words", F.size("_words").cast("long"))
-    windows = F.when(F.col("n_words") >= 4, F.transform(
-        F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))),
-        lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2))))
-    lines = F.filter(F.split("_text", "\n"), lambda x: F.length(F.btrim(x, F.lit(" \t\n\x0b\f\r"))) > 0)
-    measured = measured.withColumn("_windows", windows).withColumn("_lines", lines)
-    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    measured = measured.withColumn("_sorted", F.when(repeats, F.sort_array(
-        F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    words = F.col("n_words")
-    measured = measured.withColumns({
-        "word_chars": (F.col("_length") - F.col("_classes")[3]).cast("long"),
-        "n_symbols": F.col("_classes")[4].cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": F.coalesce(_repeated_words(), F.lit(0)).cast("long"),
-        "char_distance": _nearest("_chars", [r[0] for r in references.values()]),
-        "word_distance": _nearest("_common", [r[1] for r in references.values()]),
-    })
-    failed = ((words < limits.min_words)
-              | (100 * F.col("n_repeat_words") > limits.max_repeated_percent * words))
-    far = (((F.col("_length") >= limits.char_min_length) & (F.col("char_distance") > limits.char_distance))
-           | ((words >= limits.word_min_words) & (F.col("word_distance") > limits.word_distance)))
-    return (measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~far)
-            .drop("_text", "_words", "_known", "_classes", "_length", "_chars", "_common", "_windows", "_lines", "_sorted"))
+    m, chars, common = col(measures), free_name(measured, "_chars"), free_name(measured, "_common")
+    # Columns of their own, so that each distance is worked out once for all its uses.
+    near = measured.withColumns({chars: _nearest(m["chars"], [r[0] for r in references.values()]),
+                                 common: _nearest(m["common"], [r[1] for r in references.values()])})
+    far = (((m["length"] >= limits.char_min_length) & (col(chars) > limits.char_distance))
+           | ((m["n_words"] >= limits.word_min_words) & (col(common) > limits.word_distance)))
+    failed = _breaks_rules(m, limits)
+    return near.withColumn(measures, F.struct(
+        *(m[c].alias(c) for c in _MEASURES), failed.alias("base_failed"), col(chars).alias("char_distance"),
+        col(common).alias("word_distance"), (~failed & ~far).alias("kept"))).drop(chars, common)
+
+
+def keep_typical(docs: DataFrame, text: str = "text", lang: str = "lang",
+                 limits: Limits = Limits()) -> DataFrame:
+    """The rows of ``docs`` that pass all rules, with the columns of ``docs``."""
+    name = free_name(docs, "measures")
+    measured = materialize(with_measures(docs, text), "quality-measures")
+    judged = with_verdict(measured, language_references(measured, lang, name, limits), name, limits)
+    return judged.where(col(name)["kept"]).select(*(col(c) for c in docs.columns))

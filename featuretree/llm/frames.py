@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,18 +35,16 @@ def unit_hash(*parts: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11).cast("double") * F.lit(2.0 ** -53)
 
 
-def sums_before(df: DataFrame, key: str, value: str, out: str, block: int = 4096) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over all rows whose ``key`` is smaller.
+def sums_after(df: DataFrame, key: str, values: Mapping[str, str], block: int = 4096) -> DataFrame:
+    """Add sums over all rows with a larger ``key``; ``values`` maps each column to its sum's name.
 
-    ``key`` is a unique whole number of at least 0.  Keys are summed in blocks
-    first, so that only one row per block meets in a single task.
+    ``key`` is a unique whole number.  Keys are summed in blocks first, so that
+    only one row per block meets in a single task.
     """
-    part = F.floor(col(key) / block)
-    blocks = (df.groupBy(part.alias("_block")).agg(F.sum(col(value)).alias("_sum"))
-              .select("_block", F.coalesce(F.sum("_sum").over(
-                  Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
-                  F.lit(0)).alias("_before")))
-    inside = Window.partitionBy("_block").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    return (df.withColumn("_block", part).join(blocks, "_block")
-            .withColumn(out, F.col("_before") + F.coalesce(F.sum(col(value)).over(inside), F.lit(0)))
-            .drop("_block", "_before"))
+    whole = Window.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_block").orderBy(col(key).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    cut = df.withColumn("_block", F.floor(col(key) / block))
+    blocks = cut.groupBy("_block").agg(*(F.sum(col(v)).alias(f"_{v}") for v in values))
+    blocks = blocks.select("_block", *(F.coalesce(F.sum(f"_{v}").over(whole), F.lit(0)).alias(f"_{v}") for v in values))
+    return cut.join(blocks, "_block").select(*df.columns, *(
+        (F.col(f"_{v}") + F.coalesce(F.sum(col(v)).over(inside), F.lit(0))).alias(out) for v, out in values.items()))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuretree.llm import tokens
-from featuretree.llm.frames import col, sums_before
+from featuretree.llm.frames import col, sums_after
 
 
 def with_token_count(docs: DataFrame, out: str = "n_tokens", text: str = "text",
@@ -25,9 +25,9 @@ def with_token_count(docs: DataFrame, out: str = "n_tokens", text: str = "text",
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding = tokens.load(path)
+        encode = tokens.encoder(path)
         for batch in batches:
-            yield pa.array([len(encoding.encode_ordinary(t.as_py() or "")) for t in batch], pa.int64())
+            yield pa.array([len(encode(t.as_py() or "")) for t in batch], pa.int64())
 
     return docs.withColumn(out, count(col(text)))
 
@@ -44,22 +44,20 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     ``docs_within`` and ``tokens_within`` count the documents no longer than the
     limit, ``docs_cut`` the longer ones, ``tokens_kept`` all tokens left once
     those are cut to the limit, and ``quantile`` is the share of documents
-    within the limit.
+    within the limit.  Between two lengths of the histogram the numbers of
+    documents stay as at the lower one (see :func:`answer`).
     """
-    mass = histogram.withColumn("_tokens", F.col("n_tokens") * F.col("n_docs"))
-    summed = sums_before(sums_before(mass, "n_tokens", "n_docs", "_docs"),
-                         "n_tokens", "_tokens", "_mass")
+    mass = histogram.withColumn("n_mass", F.col("n_tokens") * F.col("n_docs"))
+    longer = sums_after(mass, "n_tokens", {"n_docs": "docs_cut", "n_mass": "mass_cut"})
     total = histogram.agg(F.sum("n_docs").alias("docs_total"),
                           F.sum(F.col("n_tokens") * F.col("n_docs")).alias("tokens_total"))
-    within = summed.crossJoin(F.broadcast(total))  # one row
-    return (within
-            .withColumn("docs_within", F.col("_docs") + F.col("n_docs"))
-            .withColumn("tokens_within", F.col("_mass") + F.col("_tokens"))
-            .withColumn("docs_cut", F.col("docs_total") - F.col("docs_within"))
-            .select(F.col("n_tokens").alias("context_limit"), "n_docs", "docs_within", "tokens_within",
-                    "docs_cut",
-                    (F.col("tokens_within") + F.col("docs_cut") * F.col("n_tokens")).alias("tokens_kept"),
-                    (F.col("docs_within") / F.col("docs_total")).alias("quantile")))
+    within = F.col("tokens_total") - F.col("mass_cut")
+    docs_within = F.col("docs_total") - F.col("docs_cut")
+    return longer.crossJoin(F.broadcast(total)).select(  # the totals are one row
+        F.col("n_tokens").alias("context_limit"), "n_docs", docs_within.alias("docs_within"),
+        within.alias("tokens_within"), "docs_cut",
+        (within + F.col("docs_cut") * F.col("n_tokens")).alias("tokens_kept"),
+        (docs_within / F.col("docs_total")).alias("quantile"))
 
 
 def answer(limits: DataFrame, context_limit: int) -> DataFrame:

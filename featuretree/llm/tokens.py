@@ -1,15 +1,20 @@
-"""The byte-level BPE tokenizer, loaded once per Python worker."""
+"""Token ids of whole texts by a byte-level BPE vocabulary, loaded once per worker."""
 
 from __future__ import annotations
 
 import base64
 import os
+import re
+from collections.abc import Callable
 from functools import cache
 
 import tiktoken
 
-# How the tokenizer cuts text into words before merging bytes.
+# How the vocabulary cuts text into pieces before merging bytes.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Only a run of white space needs the look-ahead, and matching is half as fast again without it.
+_SINGLE_BLANKS = PATTERN.replace(r"\s+(?!\S)|", "")
+_BLANK_RUN = re.compile(r"\s\s")
 
 
 def ranks_file(folder: str | None = None) -> str:
@@ -18,8 +23,10 @@ def ranks_file(folder: str | None = None) -> str:
 
 
 @cache
-def load(path: str) -> tiktoken.Encoding:
-    """The encoding in a rank file; names of special tokens in a text are ordinary text."""
+def encoder(path: str) -> Callable[[str], list[int]]:
+    """A function from a text to its ids; names of special tokens are ordinary text."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    full, single = (tiktoken.Encoding("corpus", pat_str=p, mergeable_ranks=ranks, special_tokens={})
+                    for p in (PATTERN, _SINGLE_BLANKS))
+    return lambda text: (full if _BLANK_RUN.search(text) else single).encode_ordinary(text)
