@@ -10,7 +10,7 @@ Two forms of the table exist:
 
 * the corrected table (:func:`career_feature_table_df`): one row per labelled
   player, every part joined on the player id alone;
-* the original extraction (:func:`career_feature_extract_df`), kept for
+* the original extraction (:func:`assemble_faithful`), kept for
   parity with earlier results: it hangs every join off the fielding rollup,
   takes the id from the batting rollup, attaches the debut only when all three
   rollups matched, and resolves labels with repeats and ``NOT IN``.
@@ -70,7 +70,7 @@ PITCHING = RollupSpec(
     "yearsActivePitching")
 ROLLUPS = (BATTING, FIELDING, PITCHING)
 
-# The 33 career features in table order, then the debut date and the label.
+# The career features in table order, then the debut date and the label.
 FEATURES = [c for spec in ROLLUPS for c in spec.career_columns[1:]]
 TABLE_COLUMNS = [KEY] + FEATURES + ["debut", "inducted"]
 
@@ -138,38 +138,25 @@ def career_feature_table_df(spark: SparkSession, base_dir: str) -> DataFrame:
         people_debut(spark, base_dir))
 
 
-def _keyed(df: DataFrame, alias: str) -> DataFrame:
-    return df.withColumnRenamed(KEY, f"{alias}_id")
-
-
 def assemble_faithful(labels: DataFrame, batting: DataFrame, fielding: DataFrame,
                       pitching: DataFrame, debut: DataFrame) -> DataFrame:
-    """The original join shape, with explicit conditions so no key is merged.
+    """One row per label row, with the gaps that the original extraction leaves.
 
-    fielding ⟕ pitching ⟕ batting ⟕ people (all three ids must match people),
-    then right-joined to the label rows on the fielding id.  The id comes from
-    the batting side.  The conjunctive people condition reduces to "fielding
-    id equals people id, and pitching and batting matched", which keeps the
-    join an equi-join on one key.
+    Players without a fielding rollup have no features at all, the id is null
+    without a batting rollup, and the debut date needs all three rollups.
     """
-    ff, pf, bf, m = (_keyed(fielding, "ff"), _keyed(pitching, "pf"), _keyed(batting, "bf"),
-                     _keyed(debut, "m"))
-    h = _keyed(labels, "h")
-    joined = (ff.join(pf, ff["ff_id"] == pf["pf_id"], "left")
-              .join(bf, ff["ff_id"] == bf["bf_id"], "left"))
-    joined = joined.join(m, (joined["ff_id"] == m["m_id"]) & joined["pf_id"].isNotNull()
-                         & joined["bf_id"].isNotNull(), "left")
-    out = joined.join(h, joined["ff_id"] == h["h_id"], "right")
-    return out.select(F.col("bf_id").alias(KEY), *FEATURES, "debut", "inducted")
-
-
-def career_feature_extract_df(spark: SparkSession, base_dir: str) -> DataFrame:
-    return assemble_faithful(
-        election_labels_faithful_df(spark, base_dir),
-        career_rollup(spark, base_dir, BATTING),
-        career_rollup(spark, base_dir, FIELDING),
-        career_rollup(spark, base_dir, PITCHING),
-        people_debut(spark, base_dir))
+    rows = labels.withColumnRenamed(KEY, "_player")
+    parts = {"fielding": fielding, "pitching": pitching, "batting": batting}
+    for name, part in parts.items():
+        packed = part.select(F.col(KEY).alias("_player"), F.struct("*").alias(name))
+        rows = rows.join(packed, "_player", "left")
+        if name == "fielding":  # from here on only fielders can match
+            rows = rows.withColumn("_player", F.col("fielding")[KEY])
+    complete = F.col("pitching").isNotNull() & F.col("batting").isNotNull()
+    rows = (rows.withColumn("_player", F.when(complete, F.col("_player")))
+            .join(debut.withColumnRenamed(KEY, "_player"), "_player", "left"))
+    features = [F.col(spec.name)[c].alias(c) for spec in ROLLUPS for c in spec.career_columns[1:]]
+    return rows.select(F.col("batting")[KEY].alias(KEY), *features, "debut", "inducted")
 
 
 # ---------------------------------------------------------------- other views
@@ -187,6 +174,6 @@ def career_span(spark: SparkSession, base_dir: str) -> DataFrame:
 __all__ = ["BATTING", "FIELDING", "PITCHING", "ROLLUPS", "FEATURES", "TABLE_COLUMNS", "KEY",
            "career_rollup", "seasons_stacked", "election_labels_df",
            "election_labels_faithful_df", "career_feature_table_df",
-           "career_feature_extract_df", "assemble_corrected", "assemble_faithful",
+           "assemble_corrected", "assemble_faithful",
            "people_debut", "player_ballots_df", "positive_rows", "never_positive_pairs",
            "career_span", "all_seasons"]

@@ -35,10 +35,6 @@ SEEDS = (0, 2, 4, 6, 8)
 CRITERIA = ("gini", "entropy")
 TREE = ["criterion", "iteration"]
 CLASS_NAMES = ("Elected", "Nominated")
-SHORT_NAMES = {"yearsActiveBatting": "yBat", "yearsActiveFielding": "yField",
-               "yearsActivePitching": "yPit", "GBatting": "GBat", "GPitching": "GPit",
-               "GFielding": "GFie"}
-
 
 @dataclass
 class Experiment:

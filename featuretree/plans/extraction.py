@@ -139,15 +139,9 @@ def fielding_pitching_left_join(spark: SparkSession, base_dir: str) -> DataFrame
 
 def debut_conjunctive_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Debut attached to each fielder only when pitching and batting also matched people."""
-    field = C.career_rollup(spark, base_dir, C.FIELDING).select(F.col(C.KEY).alias("ff_id"))
-    pitch = C.career_rollup(spark, base_dir, C.PITCHING).select(F.col(C.KEY).alias("pf_id"))
-    bat = C.career_rollup(spark, base_dir, C.BATTING).select(F.col(C.KEY).alias("bf_id"))
-    people = C.people_debut(spark, base_dir).withColumnRenamed(C.KEY, "m_id")
-    joined = (field.join(pitch, field["ff_id"] == pitch["pf_id"], "left")
-              .join(bat, F.col("ff_id") == bat["bf_id"], "left"))
-    joined = joined.join(people, (joined["ff_id"] == people["m_id"])
-                         & joined["pf_id"].isNotNull() & joined["bf_id"].isNotNull(), "left")
-    return joined.select(F.col("ff_id").alias(C.KEY), "debut")
+    pitchers, batters = (C.career_rollup(spark, base_dir, spec).select(C.KEY) for spec in (C.PITCHING, C.BATTING))
+    known = C.people_debut(spark, base_dir).join(pitchers, C.KEY, "left_semi").join(batters, C.KEY, "left_semi")
+    return C.career_rollup(spark, base_dir, C.FIELDING).select(C.KEY).join(known, C.KEY, "left")
 
 
 def features_right_join_labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,7 +210,7 @@ def career_feature_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     Returns the exported table (read back from its stage table).
     """
     stages = extract_stages(spark, base_dir)
-    describe_stages(spark)
+    catalog.write_table(describe_stages(spark), "extract_stage_schemas")
     write_feature_csv(stages["feature_table"], feature_csv_path(spark))
     return stages["feature_table"]
 

@@ -41,11 +41,15 @@ def split_by_register(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataF
 
 
 def source_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quarantine fact rows with a NULL or unknown player id; summary per (source, reason, id)."""
+    """Quarantine fact rows with a NULL or unknown player id; summary per (source, reason, id).
+
+    All other rows of each source go to the table ``clean_<source>``.
+    """
     ids = register_ids(spark, base_dir)
     rejected_all = None
     for name in FACT_TABLES:
-        _, rejected = split_by_register(scan_table(spark, base_dir, name), ids)
+        clean, rejected = split_by_register(scan_table(spark, base_dir, name), ids)
+        catalog.write_table(clean, f"clean_{name}")
         rejected = rejected.select(F.lit(name).alias("source"), "reason",
                                    F.to_json(F.struct("*")).alias("row"), C.KEY)
         rejected_all = rejected if rejected_all is None else rejected_all.unionByName(rejected)
@@ -138,15 +142,15 @@ def heavy_players_approx(spark: SparkSession, base_dir: str, min_share: float =
 
 
 def season_roster_sizes_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct players per season (HyperLogLog++, 2% standard error) and exact row counts."""
+    """Distinct players per season (HyperLogLog++, 1% standard error) and exact row counts."""
     rows = fact_ids(spark, base_dir)
     return rows.groupBy("yearID").agg(
-        F.approx_count_distinct(C.KEY, 0.02).cast("double").alias("players"),
+        F.approx_count_distinct(C.KEY, 0.01).cast("double").alias("players"),
         F.count(F.lit(1)).alias("rows"))
 
 
-DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
+DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 
 
 def people_debut_clean(spark: SparkSession, base_dir: str) -> DataFrame:

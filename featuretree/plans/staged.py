@@ -15,8 +15,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from featuretree.plans import career as C
-from featuretree.session import work_dir
+from featuretree.session import table_path, work_dir
 from featuretree.sources import catalog
+from featuretree.sources.tables import RAW_TABLES
 
 
 class StageStopped(RuntimeError):
@@ -30,7 +31,12 @@ def _finished(spark: SparkSession, path: str) -> bool:
 
 
 def stage_root(spark: SparkSession, base_dir: str) -> str:
-    tag = hashlib.md5(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    """A folder for each state of the sources: new or changed files start new stages."""
+    files = []
+    for name in RAW_TABLES:
+        listed = spark.read.format("binaryFile").load(table_path(base_dir, name))
+        files += sorted(map(str, listed.select("path", "length", "modificationTime").collect()))
+    tag = hashlib.md5("\n".join(files).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/staged_extract-{tag}"
 
 
@@ -38,7 +44,7 @@ def run_staged_extract(spark: SparkSession, base_dir: str, stop_after: int | Non
                        root: str | None = None) -> DataFrame:
     """Run (or resume) the staged extraction; ``stop_after`` simulates a stop.
 
-    ``root`` overrides the stage folder (by default one per source folder).
+    ``root`` overrides the stage folder (by default one per state of the sources).
     """
     root = root or stage_root(spark, base_dir)
     builders = {

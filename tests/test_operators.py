@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from featuretree.plans import career
 from featuretree.operators.labels import resolve_labels, resolve_labels_faithful
 from featuretree.operators.metrics import (binary_metrics, classification_report,
                                            confusion_matrix)
@@ -67,26 +68,24 @@ def test_rollup_sums_repeats_and_counts_years_once(career_parts):
 
 def test_faithful_join_shape(spark, career_parts):
     bat, fld, pit, people, ballots = career_parts
-    bat2 = bat.select("playerID", "yb", F.col("s").alias("sb"))
-    fld2 = fld.select("playerID", "yf", F.col("s").alias("sf"))
-    pit2 = pit.select("playerID", "yp", F.col("s").alias("sp"))
-    labels = resolve_labels_faithful(ballots, "playerID", "inducted")
-    ff, pf, bf, m = (fld2.withColumnRenamed("playerID", "ff_id"),
-                     pit2.withColumnRenamed("playerID", "pf_id"),
-                     bat2.withColumnRenamed("playerID", "bf_id"),
-                     people.withColumnRenamed("playerID", "m_id"))
-    h = labels.withColumnRenamed("playerID", "h_id")
-    j = ff.join(pf, ff.ff_id == pf.pf_id, "left").join(bf, F.col("ff_id") == bf.bf_id, "left")
-    j = j.join(m, (j.ff_id == m.m_id) & j.pf_id.isNotNull() & j.bf_id.isNotNull(), "left")
-    out = j.join(h, j.ff_id == h.h_id, "right")
-    rows = {r.h_id: (r.bf_id, r.yb, r.sb, r.yf, r.sf, r.yp, r.sp, r.debut, r.inducted)
-            for r in out.collect()}
-    assert rows["a"] == ("a", 2, 37, 2, 52, 1, 3, "1990", "Y")
-    assert rows["b"] == ("b", 2, 8, 1, 7, None, None, None, "N")
-    assert rows["c"] == (None, None, None, 1, 4, 1, 5, None, "Y")
-    assert rows["d"] == (None,) * 8 + ("N",)
-    assert rows["e"] == (None,) * 8 + ("Y",)
-    assert rows["f"] == (None, None, None, 1, None, None, None, None, "N")
+
+    def widened(part, spec, years):
+        """The part's years and sum under the names of the rollup, other measures null."""
+        first, second, *rest = spec.career_columns[1:]
+        return part.select(career.KEY, F.col(years).alias(first), F.col("s").alias(second),
+                           *(F.lit(None).cast("long").alias(c) for c in rest))
+
+    labels = resolve_labels_faithful(ballots, "playerID", "inducted").withColumn(
+        "inducted", F.concat("playerID", "inducted"))  # tells the rows apart, as the id may get lost
+    out = career.assemble_faithful(labels, widened(bat, career.BATTING, "yb"), widened(fld, career.FIELDING, "yf"),
+                                   widened(pit, career.PITCHING, "yp"), people)
+    assert out.columns == career.TABLE_COLUMNS
+    shown = [c for spec in career.ROLLUPS for c in spec.career_columns[1:3]]
+    rows = {r.inducted: tuple(r[c] for c in ["playerID", *shown, "debut"]) for r in out.collect()}
+    assert rows == {
+        "aY": ("a", 2, 37, 2, 52, 1, 3, "1990"), "bN": ("b", 2, 8, 1, 7, None, None, None),
+        "cY": (None, None, None, 1, 4, 1, 5, None), "dN": (None,) * 8, "eY": (None,) * 8,
+        "fN": (None, None, None, 1, None, None, None, None)}
     assert out.count() == 6
 
 
