@@ -10,7 +10,7 @@ upsert semantics without a table format that supports MERGE.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,10 @@ class BatchStore:
         self.schema = schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Replace the rows of a batch; they count as newer than all rows written before."""
+        last = self.read().agg(F.max("written")).first()[0] or 0
         (df.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+         .withColumn("written", F.lit(last + 1).cast("long"))
          .write.mode("overwrite").parquet(f"{self.root}/batch_id={int(batch_id)}"))
 
     def _exists(self) -> bool:
@@ -33,17 +36,16 @@ class BatchStore:
 
     def read(self) -> DataFrame:
         """All batches, with their ``batch_id``; empty (typed) when none was written."""
-        full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+        full = T.StructType(self.schema.fields + [T.StructField("written", T.LongType()),
+                                                  T.StructField("batch_id", T.LongType())])
         if not self._exists():
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(self.root)
 
     def latest(self, keys: list[str]) -> DataFrame:
-        """The row of the highest batch id per key (upsert semantics)."""
-        rows = self.read()
-        newest = Window.partitionBy(*keys)
-        return (rows.withColumn("_last", F.max("batch_id").over(newest))
-                .where(F.col("batch_id") == F.col("_last")).drop("_last", "batch_id"))
+        """The row written last for each key, whatever the order of the batch ids."""
+        newest = F.max(F.struct("written", *(f.name for f in self.schema.fields))).alias("row")
+        return self.read().groupBy(*keys).agg(newest).select("row.*").drop("written")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
