@@ -16,76 +16,47 @@ Each level is a handful of distributed steps:
 3. the best split per node is an aggregate (highest gain, then lowest
    feature index, then lowest threshold, so ties resolve the same way every
    time);
-4. rows are routed to their child with a join against the level's splits.
+4. rows are routed to their child with a join against the level's nodes.
+
+A node is named by its path from the root, one letter per step (``L`` or
+``R``), so trees may be as deep as the data makes them.
 
 Many trees (criteria × holdout iterations) grow together: the tree columns
 are part of every key.  Held-out rows travel down the same levels without
 contributing to the counts, so predictions come out of the growth loop.
-Every level's rows and nodes are written as Parquet to the shared checkpoint
-folder and read back (:func:`featuretree.session.materialize`), which keeps
-the lineage short, survives lost executors and sizes each level by its files.
+Nodes are written every level and routed rows every few levels, as Parquet in
+the shared checkpoint folder, which keeps the lineage short, survives lost
+executors and sizes each level by its files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuretree.operators.ordering import global_row_number
-from featuretree.session import materialize
+from featuretree.session import ScratchTables, materialize
+from featuretree.sources.sql import sql_over
 
 GINI = "gini"
 ENTROPY = "entropy"
 
-# Splits of one level are broadcast to the routing join up to this many rows;
-# beyond it the join is left to the planner (shuffle).
-BROADCAST_SPLITS_MAX_ROWS = 200_000
-# Below this many (row, feature) pairs a level is planned statically: its
-# stages are so small that adaptive re-planning between them costs more than
-# it saves.  Larger levels keep adaptive execution (coalescing, skew splits).
-STATIC_PLAN_MAX_CELLS = 5_000_000
-# Node ids are heap positions in a long (root 1, children 2h and 2h+1), which
-# holds every node down to this depth.
-DEEPEST_LEVEL = 62
-
-
-@contextmanager
-def _adaptive(spark, enabled: bool):
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "true" if enabled else "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
-def impurity(c0: Column, c1: Column, criterion: Column) -> Column:
-    """Gini ``1 − Σp²`` or entropy ``−Σ p·log2 p`` of two class counts."""
-    n = (c0 + c1).cast("double")
-    p0, p1 = c0 / n, c1 / n
-    gini = F.lit(1.0) - p0 * p0 - p1 * p1
-
-    def plogp(p):
-        return F.when(p > 0, p * F.log2(p)).otherwise(F.lit(0.0))
-
-    entropy = -(plogp(p0) + plogp(p1))
-    value = F.when(criterion == F.lit(GINI), gini).otherwise(entropy)
-    return F.when(n > 0, value).otherwise(F.lit(0.0))
+# Joins with node tables that are chained before the routed rows are written.
+LEVELS_PER_WRITE = 4
 
 
 @dataclass
 class GrownTrees:
     """Result of :func:`grow_trees`.
 
-    ``nodes``: one row per node with tree columns, ``heap`` (root 1; children
-    2h and 2h+1), depth, counts, impurity, prediction, ``feature_index`` and
-    ``threshold`` (NULL at leaves).  ``predictions``: the leaf prediction of
-    every held-out row, keyed by tree columns and row id.
+    ``nodes``: one row per node with tree columns, ``path`` (empty for the
+    root), depth, counts, impurity, prediction, ``feature_index`` and
+    ``threshold`` (NULL at leaves).  ``predictions``: the leaf (``path``) and
+    its prediction for every held-out row, keyed by tree columns and row id.
     """
     nodes: DataFrame
     predictions: DataFrame
@@ -103,69 +74,56 @@ def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_
     With ``max_depth`` None the trees grow until every leaf is pure or has
     no varying feature.
     """
-    if max_depth is not None and max_depth > DEEPEST_LEVEL:
-        raise ValueError(f"max_depth must be at most {DEEPEST_LEVEL}")
-    spark = rows.sparkSession
     tree_cols = list(tree_cols)
     crit = F.lit(criterion) if isinstance(criterion, str) else criterion
-    active = rows.select(
-        *tree_cols, F.col(id_col).alias("_rid"), F.col(features_col).alias("_x"),
-        F.col(label_col).cast("double").alias("_y"), crit.alias("_crit"),
-        (F.col(train_col) if train_col else F.lit(True)).alias("_train"),
-        F.lit(1).cast("long").alias("_heap"))
-    active = materialize(active, "tree-rows")
-    width, rows_left = active.agg(F.max(F.size("_x")), F.count(F.lit(1))).first()
-    width = width or 0
-
-    level_nodes: list[DataFrame] = []
-    finished: list[DataFrame] = []
-    node_keys = tree_cols + ["_heap"]
-    last = DEEPEST_LEVEL if max_depth is None else max_depth
-    for depth in range(last + 1):
-        may_split = max_depth is None or depth < max_depth
-        with _adaptive(spark, rows_left * width > STATIC_PLAN_MAX_CELLS):
-            step, nodes, n_splits, rows_left = _grow_level(active, tree_cols, node_keys, depth,
-                                                           may_split)
-        level_nodes.append(nodes)
-        finished.append(step.where(F.col("feature_index").isNull() & ~F.col("_train"))
-                        .select(*tree_cols, F.col("_rid").alias(id_col), "prediction"))
-        if n_splits == 0:
-            break
-        if depth == DEEPEST_LEVEL:
-            raise ValueError(f"trees need more than {DEEPEST_LEVEL} levels to become pure")
-        active = step.where(F.col("feature_index").isNotNull()).drop(
-            "feature_index", "threshold", "prediction")
-
-    all_nodes = level_nodes[0]
-    for part in level_nodes[1:]:
-        all_nodes = all_nodes.unionByName(part)
-    predictions = finished[0]
-    for part in finished[1:]:
-        predictions = predictions.unionByName(part)
-    return GrownTrees(all_nodes.withColumnRenamed("_heap", "heap"), predictions)
-
-
-def _grow_level(active: DataFrame, tree_cols: list[str], node_keys: list[str], depth: int,
-                may_split: bool):
-    """One level: node rows and rows routed to children, both materialized."""
-    nodes = materialize(_level_nodes(active, tree_cols, depth, may_split), "tree-nodes")
-    n_nodes, n_splits, rows_next = nodes.agg(
-        F.count(F.lit(1)), F.count("feature_index"),
-        F.coalesce(F.sum(F.when(F.col("feature_index").isNotNull(),
-                                F.col("count_0") + F.col("count_1"))), F.lit(0))).first()
-    step_nodes = nodes.select(*node_keys, "feature_index", "threshold", "prediction")
-    if n_nodes <= BROADCAST_SPLITS_MAX_ROWS:
-        step_nodes = F.broadcast(step_nodes)
-    # Every row meets its node: rows at a leaf are finished (held-out rows
-    # keep the leaf's prediction), the others move to a child.
-    go_left = F.element_at(F.col("_x"), F.col("feature_index") + 1) <= F.col("threshold")
-    step = materialize(
-        active.join(step_nodes, node_keys)
-        .withColumn("_heap", F.when(F.col("feature_index").isNull(), F.col("_heap"))
-                    .otherwise(F.col("_heap") * 2
-                               + F.when(go_left, F.lit(0)).otherwise(F.lit(1)))),
-        "tree-step")
-    return step, nodes, n_splits, rows_next
+    with ScratchTables(rows.sparkSession) as scratch:
+        stored = scratch.store(rows.select(
+            *tree_cols, F.col(id_col).alias("_rid"), F.col(features_col).alias("_x"),
+            F.col(label_col).cast("double").alias("_y"), crit.alias("_crit"),
+            (F.col(train_col) if train_col else F.lit(True)).alias("_train")), "tree-rows")
+        totals = stored.where("_train").groupBy(*tree_cols).agg(
+            F.count_if(F.col("_y") != 1).alias("_t0"), F.count_if(F.col("_y") == 1).alias("_t1"))
+        active = (stored.join(totals, tree_cols)
+                  .withColumns({"path": F.lit(""), "_leaf": F.lit(None).cast("double")}))
+        levels: list[DataFrame] = []
+        finished: list[DataFrame] = []
+        growing = True
+        while growing:
+            depth = len(levels)
+            may_split = max_depth is None or depth < max_depth
+            nodes = scratch.store(_level_nodes(active, tree_cols, depth, may_split), "tree-nodes")
+            levels.append(nodes)
+            growing = not nodes.where(F.col("feature_index").isNotNull()).isEmpty()
+            active = _descend(active, nodes, tree_cols)
+            if not growing or len(levels) % LEVELS_PER_WRITE == 0:
+                active = scratch.store(active, "tree-rows")
+                finished.append(active.where(F.col("_leaf").isNotNull()))
+                active = active.where(F.col("_leaf").isNull())
+        all_nodes = reduce(DataFrame.unionByName, levels).drop("_l0", "_l1")
+        predictions = reduce(DataFrame.unionByName, finished).select(
+            *tree_cols, F.col("_rid").alias(id_col), "path", F.col("_leaf").alias("prediction"))
+        return GrownTrees(materialize(all_nodes, "tree-nodes"),
+                          materialize(predictions, "tree-predictions"))
+
+
+def _descend(active: DataFrame, nodes: DataFrame, tree_cols: list[str]) -> DataFrame:
+    """Move rows from the nodes of one level to their children.
+
+    A held-out row that meets a leaf keeps the leaf's path and prediction and
+    matches no later level; a training row is dropped there.
+    """
+    at = nodes.select(*tree_cols, "path", "feature_index", "threshold", "_l0", "_l1",
+                      F.when(F.col("feature_index").isNull(), F.col("prediction")).alias("_met"))
+    splits = F.col("feature_index").isNotNull()
+    left = F.element_at("_x", F.col("feature_index") + 1) <= F.col("threshold")
+    moved = active.join(at, [*tree_cols, "path"], "left").select(
+        *tree_cols, "_rid", "_x", "_y", "_crit", "_train",
+        F.when(left, F.col("_l0")).otherwise(F.col("_t0") - F.col("_l0")).alias("_t0"),
+        F.when(left, F.col("_l1")).otherwise(F.col("_t1") - F.col("_l1")).alias("_t1"),
+        F.when(splits, F.concat("path", F.when(left, "L").otherwise("R")))
+        .otherwise(F.col("path")).alias("path"),
+        F.coalesce("_leaf", "_met").alias("_leaf"))
+    return moved.where(~F.col("_train") | F.col("_leaf").isNull())
 
 
 _IMPURITY_SQL = """CASE WHEN ({a}) + ({b}) = 0 THEN 0D
@@ -183,54 +141,60 @@ def _level_nodes(active: DataFrame, tree_cols: list[str], depth: int,
                  may_split: bool) -> DataFrame:
     """Node rows of one level: class counts, impurity, prediction and best split.
 
-    Written as one SQL statement over a temporary view so the whole level is
-    planned in a single call; the three window expressions share one
-    partitioning and ordering, hence one sort.
+    The class counts of a node (``_t0``, ``_t1``) come with its rows from the
+    split that made it, so one window gives the counts on both sides of every
+    threshold.  ``_l0`` and ``_l1`` are the counts left of the chosen one.  A
+    midpoint that rounds up to the higher value would leave the right side
+    empty, so the lower value is the threshold then.
     """
-    spark = active.sparkSession
-    view = f"_tree_level_{depth}_{abs(hash(tuple(tree_cols))) % 10**8}"
-    active.createOrReplaceTempView(view)
-    keys = ", ".join([f"`{c}`" for c in tree_cols] + ["_heap"])
+    keys = ", ".join([f"`{c}`" for c in tree_cols] + ["path", "_crit", "_t0", "_t1"])
     gain = (f"({_impurity_sql('_t0', '_t1')}) - (_l0 + _l1) / (_t0 + _t1) * "
             f"({_impurity_sql('_l0', '_l1')}) - (_t0 + _t1 - _l0 - _l1) / (_t0 + _t1) * "
             f"({_impurity_sql('_t0 - _l0', '_t1 - _l1')})")
     sql = f"""
     WITH stats AS (
-      SELECT {keys}, _crit, e.pos AS _f, e.col AS _v,
+      SELECT {keys}, e.pos AS _f, e.col AS _v,
              COUNT_IF(_y <> 1) AS _c0, COUNT_IF(_y = 1) AS _c1
-      FROM {view} LATERAL VIEW POSEXPLODE(_x) e AS pos, col
+      FROM {{rows}} LATERAL VIEW OUTER POSEXPLODE(_x) e AS pos, col
       WHERE _train
-      GROUP BY {keys}, _crit, e.pos, e.col),
+      GROUP BY {keys}, e.pos, e.col),
     cum AS (
       SELECT *,
-        SUM(_c0) OVER w AS _l0, SUM(_c1) OVER w AS _l1,
-        SUM(_c0) OVER wall AS _t0, SUM(_c1) OVER wall AS _t1,
-        LEAD(_v) OVER (PARTITION BY {keys}, _f ORDER BY _v) AS _next
+        SUM(_c0) OVER w AS _l0, SUM(_c1) OVER w AS _l1, LEAD(_v) OVER w AS _next
       FROM stats
-      WINDOW w AS (PARTITION BY {keys}, _f ORDER BY _v
-                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
-             wall AS (PARTITION BY {keys}, _f ORDER BY _v
-                   ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
-    scored AS (
-      SELECT {keys}, _crit, _t0, _t1,
-        CASE WHEN _next IS NOT NULL THEN
-          NAMED_STRUCT('f', _f, 't', (_v + _next) / 2) END AS _choice,
-        CASE WHEN _next IS NOT NULL THEN
-          NAMED_STRUCT('g', {gain}, 'f', -_f, 't', -(_v + _next) / 2) END AS _rank
+      WINDOW w AS (PARTITION BY {keys}, _f ORDER BY _v)),
+    cut AS (
+      SELECT *, CASE WHEN (_v + _next) / 2 < _next THEN (_v + _next) / 2 ELSE _v END AS _mid
       FROM cum),
     nodes AS (
-      SELECT {keys}, _crit, MAX(_t0) AS count_0, MAX(_t1) AS count_1,
-             MAX_BY(_choice, _rank) AS _best
-      FROM scored GROUP BY {keys}, _crit)
-    SELECT {keys}, {depth} AS depth, count_0, count_1,
-      {_impurity_sql('count_0', 'count_1')} AS impurity,
-      CASE WHEN count_1 > count_0 THEN 1D ELSE 0D END AS prediction,
+      SELECT {keys}, MAX_BY(
+          CASE WHEN _next IS NOT NULL THEN
+            NAMED_STRUCT('f', _f, 't', _mid, 'l0', _l0, 'l1', _l1) END,
+          CASE WHEN _next IS NOT NULL THEN
+            NAMED_STRUCT('g', {gain}, 'f', -_f, 't', -_mid) END) AS _best
+      FROM cut GROUP BY {keys})
+    SELECT {", ".join(f"`{c}`" for c in tree_cols)}, path, {depth} AS depth,
+      _t0 AS count_0, _t1 AS count_1, {_impurity_sql('_t0', '_t1')} AS impurity,
+      CASE WHEN _t1 > _t0 THEN 1D ELSE 0D END AS prediction,
       CASE WHEN _split THEN CAST(_best.f AS INT) END AS feature_index,
-      CASE WHEN _split THEN CAST(_best.t AS DOUBLE) END AS threshold
-    FROM (SELECT *, ({_impurity_sql('count_0', 'count_1')}) > 0 AND _best IS NOT NULL
+      CASE WHEN _split THEN CAST(_best.t AS DOUBLE) END AS threshold,
+      CASE WHEN _split THEN _best.l0 END AS _l0, CASE WHEN _split THEN _best.l1 END AS _l1
+    FROM (SELECT *, _t0 > 0 AND _t1 > 0 AND _best IS NOT NULL
                     AND {str(may_split).upper()} AS _split FROM nodes)
     """
-    return spark.sql(sql)
+    return sql_over(sql, rows=active)
+
+
+def _parent_path() -> Column:
+    """Path of a node's parent, NULL for the root."""
+    return F.when(F.col("path") != "", F.expr("LEFT(path, LENGTH(path) - 1)"))
+
+
+def number_nodes(nodes: DataFrame, tree_cols: Sequence[str]) -> DataFrame:
+    """Add ``node_id``: 0 for the root, then level by level from left to right."""
+    numbered = global_row_number(nodes, [F.col("depth"), F.col("path")], "_rn",
+                                 partition_by=list(tree_cols))
+    return numbered.withColumn("node_id", (F.col("_rn") - 1).cast("int")).drop("_rn")
 
 
 def node_table(nodes: DataFrame, tree_cols: Sequence[str], names: DataFrame | None = None,
@@ -241,12 +205,11 @@ def node_table(nodes: DataFrame, tree_cols: Sequence[str], names: DataFrame | No
     names; without it the feature is reported by index.
     """
     tree_cols = list(tree_cols)
-    numbered = global_row_number(nodes, [F.col("heap")], "_rn", partition_by=tree_cols)
-    numbered = numbered.withColumn("node_id", (F.col("_rn") - 1).cast("int")).drop("_rn")
-    parents = numbered.select(*tree_cols, F.col("heap").alias("_parent_heap"),
+    numbered = number_nodes(nodes, tree_cols)
+    parents = numbered.select(*tree_cols, F.col("path").alias("_parent"),
                               F.col("node_id").alias("parent_id"))
-    out = (numbered.withColumn("_parent_heap", F.floor(F.col("heap") / 2).cast("long"))
-           .join(parents, tree_cols + ["_parent_heap"], "left"))
+    out = (numbered.withColumn("_parent", _parent_path())
+           .join(parents, tree_cols + ["_parent"], "left"))
     if names is not None:
         out = out.join(names.select(*tree_cols, names_col), tree_cols, "left")
         feature = F.element_at(F.col(names_col), F.col("feature_index") + 1)
@@ -254,34 +217,43 @@ def node_table(nodes: DataFrame, tree_cols: Sequence[str], names: DataFrame | No
         feature = F.col("feature_index").cast("string")
     return out.select(
         *tree_cols, "node_id", "parent_id",
-        F.when(F.col("heap") > 1, F.col("heap") % 2 == 0).alias("is_left"),
+        F.when(F.col("path") != "", F.endswith("path", F.lit("L"))).alias("is_left"),
         F.when(F.col("feature_index").isNotNull(), feature).alias("feature"),
         "threshold", "count_0", "count_1", "impurity", "prediction")
 
 
-def route(nodes: DataFrame, rows: DataFrame, tree_cols: Sequence[str], features_col: str,
-          max_depth: int = DEEPEST_LEVEL) -> DataFrame:
-    """Predict rows with already grown trees: rows walk down one level per join."""
-    tree_cols = list(tree_cols)
-    keys = tree_cols + ["heap"]
-    splits = nodes.select(*keys, "feature_index", "threshold", "prediction")
-    current = rows.withColumn("heap", F.lit(1).cast("long"))
-    done = []
-    for _ in range(max_depth + 1):
-        at = current.join(splits, keys)
-        done.append(at.where(F.col("feature_index").isNull())
-                    .drop("feature_index", "threshold", "heap"))
-        inner = at.where(F.col("feature_index").isNotNull())
-        go_left = F.element_at(F.col(features_col), F.col("feature_index") + 1) <= F.col("threshold")
-        current = materialize(
-            inner.withColumn("heap", F.col("heap") * 2 + F.when(go_left, 0).otherwise(1))
-            .drop("feature_index", "threshold", "prediction"), "tree-route")
-        if current.isEmpty():
-            break
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out
+def score_rows(tree: DataFrame, rows: DataFrame, id_col: str,
+               features: Sequence[str]) -> DataFrame:
+    """Predict ``rows`` with a saved tree: ``id_col``, ``prediction`` and the leaf's ``node_id``.
+
+    ``tree`` holds the node rows of one tree as :func:`node_table` names them.
+    Every pass joins the rows that are still on their way with the nodes.
+    """
+    children = tree.where(F.col("parent_id").isNotNull()).groupBy(
+        F.col("parent_id").alias("node_id")).agg(
+        F.max(F.when(F.col("is_left"), F.col("node_id"))).alias("_left"),
+        F.max(F.when(~F.col("is_left"), F.col("node_id"))).alias("_right"))
+    values = F.create_map(*[part for c in features
+                            for part in (F.lit(c), F.col(f"`{c}`").cast("double"))])
+    with ScratchTables(rows.sparkSession) as scratch:
+        steps = scratch.store(tree.join(children, "node_id", "left").select(
+            "node_id", "feature", "threshold", "prediction", "_left", "_right"), "tree-steps")
+        waiting = rows.select(F.col(id_col), values.alias("_x"), F.lit(0).alias("node_id"))
+        finished: list[DataFrame] = []
+        while True:
+            for _ in range(LEVELS_PER_WRITE):
+                goes_left = F.element_at("_x", F.col("feature")) <= F.col("threshold")
+                waiting = waiting.select(id_col, "_x", "node_id").join(steps, "node_id").select(
+                    id_col, "_x",
+                    F.when(F.col("feature").isNull(), F.col("node_id"))
+                    .when(goes_left, F.col("_left")).otherwise(F.col("_right")).alias("node_id"),
+                    F.when(F.col("feature").isNull(), F.col("prediction")).alias("prediction"))
+            waiting = scratch.store(waiting, "tree-scored")
+            finished.append(waiting.where(F.col("prediction").isNotNull())
+                            .select(id_col, "prediction", "node_id"))
+            waiting = waiting.where(F.col("prediction").isNull())
+            if waiting.isEmpty():
+                return materialize(reduce(DataFrame.unionByName, finished), "tree-scored")
 
 
 def feature_importance(nodes: DataFrame, tree_cols: Sequence[str], names: DataFrame,
@@ -296,11 +268,10 @@ def feature_importance(nodes: DataFrame, tree_cols: Sequence[str], names: DataFr
     """
     tree_cols = list(tree_cols)
     weighted = (F.col("count_0") + F.col("count_1")) * F.col("impurity")
-    children = (nodes.select(*tree_cols, F.floor(F.col("heap") / 2).cast("long").alias("heap"),
-                             weighted.alias("_w"))
-                .groupBy(*tree_cols, "heap").agg(F.sum("_w").alias("_child_w")))
+    children = (nodes.select(*tree_cols, _parent_path().alias("path"), weighted.alias("_w"))
+                .groupBy(*tree_cols, "path").agg(F.sum("_w").alias("_child_w")))
     gains = (nodes.where(F.col("feature_index").isNotNull())
-             .join(children, tree_cols + ["heap"])
+             .join(children, tree_cols + ["path"])
              .groupBy(*tree_cols, "feature_index")
              .agg(F.sum(weighted - F.col("_child_w")).alias("_gain")))
     listed = names.select(*tree_cols, F.posexplode(names_col).alias("feature_index", "feature"))

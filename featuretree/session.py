@@ -29,6 +29,8 @@ def build_session(master: str = "local[*]", app_name: str = "featuretree",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     for key, value in (extra or {}).items():
@@ -70,7 +72,35 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = new_table_path(spark, label)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+class ScratchTables:
+    """Intermediate tables of one job, removed when the ``with`` block ends.
+
+    Only the folders written through :meth:`store` are removed, so results
+    that are read later must be stored elsewhere before the block ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: list[str] = []
+
+    def __enter__(self) -> ScratchTables:
+        return self
+
+    def store(self, df: DataFrame, label: str) -> DataFrame:
+        """Write ``df`` to a new folder and read it back, as :func:`materialize` does."""
+        path = new_table_path(self._spark, label)
+        self._paths.append(path)
+        df.write.mode("errorifexists").parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *failure) -> None:
+        sc = self._spark.sparkContext
+        for path in self._paths:
+            folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def work_dir(spark: SparkSession) -> str:

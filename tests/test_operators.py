@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from featuretree.plans import career
@@ -18,7 +19,7 @@ from featuretree.operators.relational import not_in, stack_sources
 from featuretree.operators.rollup import entity_rollup
 from featuretree.operators.selection import chi2_scores, rank_features, select_k_best
 from featuretree.operators.split import holdout_series, holdout_split
-from featuretree.operators.tree import feature_importance, grow_trees, node_table
+from featuretree.operators.tree import feature_importance, grow_trees, node_table, score_rows
 from featuretree.plans import career as C
 from featuretree.plans.prepare import prepare_rows
 from featuretree.sources.feature_csv import (read_feature_csv, read_report_csv,
@@ -307,8 +308,54 @@ def test_depth_limit_stops_growth_and_default_grows_to_purity(spark):
     full = node_table(grow_trees(df, ["t"], "rid", "x", "y", "gini").nodes, ["t"]).collect()
     leaves = [n for n in full if n.feature is None]
     assert len(leaves) == 16 and all(min(n.count_0, n.count_1) == 0 for n in leaves)
-    with pytest.raises(ValueError):
-        grow_trees(df, ["t"], "rid", "x", "y", "gini", max_depth=63)
+
+
+def test_trees_grow_as_deep_as_the_data_needs(spark):
+    n = 66  # with alternating labels the best split always cuts off one end
+    rows = [(i, [float(i)], float(i % 2)) for i in range(n)]
+    df = spark.createDataFrame(rows, "rid int, x array<double>, y double").withColumn("t", F.lit(1))
+    grown = grow_trees(df, ["t"], "rid", "x", "y", "gini").nodes
+    assert grown.agg(F.max("depth")).first()[0] == n - 1
+    nodes = node_table(grown, ["t"]).collect()
+    assert len(nodes) == 2 * n - 1
+    assert [x.node_id for x in nodes if x.parent_id is None] == [0]
+    by_id = {x.node_id: x for x in nodes}
+    for parent in (x for x in nodes if x.feature is not None):
+        kids = [x for x in nodes if x.parent_id == parent.node_id]
+        assert sorted(k.is_left for k in kids) == [False, True]
+        assert sum(k.count_0 for k in kids) == by_id[parent.node_id].count_0
+        assert sum(k.count_1 for k in kids) == by_id[parent.node_id].count_1
+
+
+def test_threshold_between_neighbouring_doubles_separates_them(spark):
+    low = math.nextafter(1.0, 2.0)
+    high = math.nextafter(low, 2.0)
+    assert (low + high) / 2 == high  # the midpoint rounds up
+    df = spark.createDataFrame([(1, [low], 0.0), (2, [high], 1.0)],
+                               "rid int, x array<double>, y double").withColumn("t", F.lit(1))
+    nodes = grow_trees(df, ["t"], "rid", "x", "y", "gini").nodes.collect()
+    assert len(nodes) == 3 and {n.threshold for n in nodes} == {low, None}
+
+
+def test_saved_tree_scores_new_rows(spark):
+    import random
+    rnd = random.Random(5)
+    names = ["a b", "c"]
+    rows = [(i, float(rnd.randint(0, 30)), float(rnd.randint(0, 9)), float(rnd.random() < 0.4))
+            for i in range(200)]
+    df = spark.createDataFrame(rows, "rid int, `a b` double, c double, y double")
+    df = df.withColumns({"t": F.lit(1), "x": F.array("a b", "c")})
+    tree_names = spark.createDataFrame([(1, names)], "t int, feature_names array<string>")
+    tree = node_table(grow_trees(df, ["t"], "rid", "x", "y", "gini").nodes, ["t"], tree_names)
+    new = [(i, float(rnd.randint(-5, 40)), float(rnd.randint(-2, 12))) for i in range(100)]
+    scored = score_rows(tree.drop("t"), spark.createDataFrame(new, "rid int, `a b` double, c double"),
+                        "rid", names).collect()
+    nodes = [n.asDict() for n in tree.collect()]
+    by_index = [Row(**{**n, "feature": n["feature"] and str(names.index(n["feature"]))})
+                for n in nodes]
+    assert len(scored) == len(new)
+    got = {r.rid: (r.node_id, r.prediction) for r in scored}
+    assert got == {i: (_walk_leaf(by_index, x), _walk(by_index, x)) for i, *x in new}
 
 
 def test_feature_importance_matches_node_sums(spark):
@@ -326,13 +373,13 @@ def test_feature_importance_matches_node_sums(spark):
                                   "t string, feature_names array<string>")
     got = {(r.t, r.feature): r.importance
            for r in feature_importance(nodes, ["t"], names).collect()}
-    by_heap = {(n.t, n.heap): n for n in nodes.collect()}
+    by_path = {(n.t, n.path): n for n in nodes.collect()}
     for t in ("a", "b"):
         gain = [0.0, 0.0, 0.0]
-        for (tree, heap), n in by_heap.items():
+        for (tree, path), n in by_path.items():
             if tree != t or n.feature_index is None:
                 continue
-            kids = [by_heap[(t, 2 * heap)], by_heap[(t, 2 * heap + 1)]]
+            kids = [by_path[(t, path + "L")], by_path[(t, path + "R")]]
             gain[n.feature_index] += ((n.count_0 + n.count_1) * n.impurity
                                       - sum((k.count_0 + k.count_1) * k.impurity for k in kids))
         total = sum(gain)
