@@ -61,49 +61,13 @@ def encode_label_sql(expr: str, positive: str = "Y") -> str:
     return f"CASE WHEN {expr} = '{positive}' THEN 1D ELSE 0D END"
 
 
-def safe_ratio_sql(numerator: str, denominator: str) -> str:
-    """numerator / denominator as a double, 0 when the denominator is 0."""
-    return f"COALESCE(TRY_DIVIDE(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE)), 0D)"
-
-
-def percent_truncated_sql(correct: str, total: str) -> str:
-    """Integer part of 100·correct/total (exact; 91.95 gives 91)."""
-    return (f"CAST(CASE WHEN {total} > 0 THEN FLOOR(CAST({correct} AS BIGINT) * 100 / {total}) "
-            f"ELSE 0 END AS INT)")
-
-
 # ---------------------------------------------------------------- Column forms
 
-def impute_zero_text(name: str) -> Column:
-    return F.expr(impute_zero_text_sql(q(name)))
-
-
-def impute_zero(name: str) -> Column:
-    return F.expr(impute_zero_sql(q(name)))
-
-
-def year_prefix(name: str) -> Column:
-    return F.expr(year_prefix_sql(q(name)))
-
-
-def strict_double(name: str) -> Column:
-    return F.expr(strict_double_sql(q(name), name))
-
-
-def encode_label(name: str, positive: str = "Y") -> Column:
-    return F.expr(encode_label_sql(q(name), positive))
-
-
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator.cast("double"), denominator.cast("double")),
                       F.lit(0.0))
 
 
-def truncate_percent(ratio: Column) -> Column:
-    """A ratio as a whole percentage, truncated toward zero (0.9195 gives 91)."""
-    return (ratio * F.lit(100.0)).cast("int")
-
-
 def percent_truncated(correct: Column, total: Column) -> Column:
     scaled = correct.cast("long") * F.lit(100)
     return F.when(total > 0, F.floor(scaled / total)).otherwise(F.lit(0)).cast("int")

@@ -38,21 +38,6 @@ def stack_sources(sources: Mapping[str, DataFrame], columns: Sequence[str],
     return out
 
 
-def insert_by_position(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """Append ``rows`` to ``target`` matching columns by position, like INSERT INTO."""
-    if len(rows.columns) != len(target.columns):
-        raise ValueError(f"INSERT expects {len(target.columns)} columns, got {len(rows.columns)}")
-    renamed = rows.select([rows[c].alias(t) for c, t in zip(rows.columns, target.columns)])
-    return target.union(renamed)
-
-
-def filter_equals(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:
-    """Keep rows whose columns equal the given values exactly; NULL never matches."""
-    for column, value in conditions.items():
-        df = df.where(F.col(column) == F.lit(value))
-    return df
-
-
 def not_in(df: DataFrame, column: str, excluded: DataFrame, excluded_column: str) -> DataFrame:
     """Rows where ``column NOT IN (SELECT excluded_column FROM excluded)``.
 
@@ -80,7 +65,3 @@ def not_in_null_safe(df: DataFrame, column: str, excluded: DataFrame,
     present = excluded.select(F.col(excluded_column).alias("_k")).where(F.col("_k").isNotNull())
     return df.where(F.col(column).isNotNull()).join(present, F.col(column) == present["_k"],
                                                     "left_anti")
-
-
-def key_equal(left: DataFrame, right: DataFrame, key: str) -> Column:
-    return left[key] == right[key]

@@ -14,22 +14,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featuretree.functions.columns import percent_truncated, q
 from featuretree.operators.metrics import (accuracy_percent, best_per_group, binary_metrics,
-                                           classification_report)
+                                           classification_report, confusion_matrix)
 from featuretree.operators.ordering import global_row_number
 from featuretree.operators.selection import chi2_scores, rank_features
 from featuretree.operators.split import holdout_series
-from featuretree.operators.tree import feature_importance, grow_trees, node_table
+from featuretree.operators.tree import feature_importance, grow_trees, node_table, number_nodes
 from featuretree.plans import career as C
 from featuretree.plans.prepare import LABEL, PREPARED_FEATURES, feature_csv_prepare, prepared_corrected
 from featuretree.sources import catalog
 from featuretree.sources.feature_csv import write_report_csv
-from featuretree.session import materialize, work_dir
+from featuretree.session import materialize, new_output_path
 
 SEEDS = (0, 2, 4, 6, 8)
 CRITERIA = ("gini", "entropy")
@@ -40,8 +41,8 @@ CLASS_NAMES = ("Elected", "Nominated")
 class Experiment:
     splits: DataFrame        # iteration, rid, is_test
     selected: DataFrame      # iteration, feature_names (array, column order)
-    nodes: DataFrame         # criterion, iteration, heap, ... (see grow_trees)
-    predictions: DataFrame   # criterion, iteration, rid, truth, prediction
+    nodes: DataFrame         # criterion, iteration, path, ... (see grow_trees)
+    predictions: DataFrame   # criterion, iteration, rid, path (leaf), truth, prediction
     accuracy: DataFrame      # criterion, iteration, test_rows, correct, accuracy, accuracy_pct
 
     def node_rows(self) -> DataFrame:
@@ -79,7 +80,8 @@ def run_experiment(prepared: DataFrame, key: str, features: Sequence[str] = PREP
     splits = materialize(holdout_series(base, ["rid"], seeds, ratio), "experiment-splits")
 
     if select_on == "all":
-        scores = chi2_scores(prepared, features, LABEL)
+        unpacked = base.selectExpr("label", *[f"xs[{i}] AS {q(c)}" for i, c in enumerate(features)])
+        scores = chi2_scores(unpacked, features, "label")
         ranked = rank_features(scores, k)
         per_it = ranked.withColumn(
             "iteration", F.explode(F.array(*[F.lit(i + 1) for i in range(len(seeds))])))
@@ -104,7 +106,7 @@ def run_experiment(prepared: DataFrame, key: str, features: Sequence[str] = PREP
                        max_depth=max_depth)
     truth = splits.where(F.col("is_test")).select("iteration", "rid", F.col("label").alias("truth"))
     predictions = materialize(grown.predictions.join(truth, ["iteration", "rid"]).select(
-        *TREE, "rid", "truth", "prediction"), "experiment-predictions")
+        *TREE, "rid", "path", "truth", "prediction"), "experiment-predictions")
     acc = accuracy_percent(predictions, TREE, "truth", "prediction")
     accuracy = acc.select(*TREE, F.col("n").alias("test_rows"), "correct",
                           (F.col("correct") * F.lit(100.0) / F.col("n")).alias("accuracy"),
@@ -134,6 +136,35 @@ def best_tree_report_df(exp: Experiment) -> DataFrame:
                     "nodes"))
 
 
+def best_tree_confusion_df(exp: Experiment) -> DataFrame:
+    """Per criterion, actual by predicted class of the best tree's own test rows, with totals."""
+    scored = exp.predictions.join(best_iterations(exp).select(*TREE), TREE)
+    return reduce(DataFrame.unionByName, [
+        confusion_matrix(scored.where(F.col("criterion") == crit))
+        .select(F.lit(crit).alias("criterion"), "actual", "pred_1", "pred_0", "total")
+        for crit in CRITERIA])
+
+
+def write_best_tree_metrics(exp: Experiment) -> DataFrame:
+    """Save the best trees' overall metrics and confusion matrices; return the matrices."""
+    catalog.write_table(best_tree_report_df(exp), "experiment_best_metrics")
+    return catalog.write_table(best_tree_confusion_df(exp), "experiment_best_confusion_matrix")
+
+
+def tree_depth_profile_df(exp: Experiment) -> DataFrame:
+    """One row per leaf: its depth, the rows that reach it, and the depth and size of its tree."""
+    leaves = number_nodes(exp.nodes, TREE).where(F.col("feature_index").isNull())
+    reached = exp.predictions.groupBy(*TREE, "path").agg(F.count(F.lit(1)).alias("test_rows"))
+    trees = leaves.groupBy(*TREE).agg(F.max("depth").alias("tree_depth"),
+                                      F.count(F.lit(1)).alias("leaves"))
+    tested = exp.accuracy.select(*TREE, F.col("test_rows").alias("_tested"))
+    rows = F.coalesce("test_rows", F.lit(0))
+    return (leaves.join(reached, [*TREE, "path"], "left").join(trees, TREE).join(tested, TREE)
+            .select(*TREE, "node_id", "tree_depth", "leaves", F.col("depth").alias("leaf_depth"),
+                    (F.col("count_0") + F.col("count_1")).alias("train_rows"),
+                    rows.alias("test_rows"), (rows / F.col("_tested")).alias("test_share")))
+
+
 def best_tree_nodes_df(exp: Experiment) -> DataFrame:
     best = best_iterations(exp).select(*TREE)
     return (exp.node_rows().join(best, TREE)
@@ -150,13 +181,13 @@ def best_tree_feature_importance_df(exp: Experiment) -> DataFrame:
 
 
 def write_experiment_outputs(exp: Experiment, out_dir: str) -> None:
-    """Accuracy and prediction CSVs per criterion; node table and class report of the best tree."""
+    """Accuracy and prediction CSVs per criterion; nodes and all metrics of the best trees."""
     for crit in CRITERIA:
-        acc = exp.accuracy.where(F.col("criterion") == crit).orderBy("iteration")
+        acc = exp.accuracy.where(F.col("criterion") == crit)
         write_report_csv(acc.select("iteration", "accuracy_pct"),
                          f"{out_dir}/{crit}_accuracy_csv", "Dataset number, Accuracy",
                          single_file=True)
-        log = exp.predictions.where(F.col("criterion") == crit).orderBy("iteration")
+        log = exp.predictions.where(F.col("criterion") == crit)
         write_report_csv(log.select("iteration", "truth", "prediction"),
                          f"{out_dir}/{crit}_predictions_csv",
                          "Iteration, Classification, Prediction")
@@ -168,8 +199,8 @@ def write_experiment_outputs(exp: Experiment, out_dir: str) -> None:
                                      CLASS_NAMES, "truth", "prediction")
         part = part.select(F.lit(crit).alias("criterion"), "*")
         reports = part if reports is None else reports.unionByName(part)
-    spark = exp.accuracy.sparkSession
     catalog.write_table(reports, "experiment_best_class_report")
+    write_best_tree_metrics(exp)
     catalog.write_table(best_tree_nodes_df(exp), "experiment_best_tree_nodes")
 
 
@@ -189,7 +220,7 @@ def _faithful_prepared(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def election_tree_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     exp = run_experiment(_faithful_prepared(spark, base_dir), "rid", select_on="all")
-    write_experiment_outputs(exp, f"{work_dir(spark)}/experiment")
+    write_experiment_outputs(exp, new_output_path(spark, "experiment"))
     return exp.accuracy.select(*TREE, "test_rows", "accuracy_pct")
 
 
@@ -208,6 +239,16 @@ def best_tree_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return best_tree_report_df(corrected_experiment(spark, base_dir, "train"))
 
 
+def best_tree_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confusion matrix of each criterion's best holdout tree, saved with its metrics."""
+    return write_best_tree_metrics(corrected_experiment(spark, base_dir, "train"))
+
+
+def tree_depth_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shape of every tree of the experiment and where its test players end up."""
+    return tree_depth_profile_df(corrected_experiment(spark, base_dir, "train"))
+
+
 def best_tree_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return best_tree_nodes_df(corrected_experiment(spark, base_dir, "train"))
 
@@ -276,14 +317,14 @@ def prediction_log(scored: DataFrame, iteration: str = "iteration", truth: str =
 
 def write_accuracy_csv(accuracy: DataFrame, path: str) -> None:
     """``Dataset number, Accuracy`` lines, one per iteration, ascending (one small file)."""
-    write_report_csv(accuracy.orderBy("iteration").select("iteration", "accuracy_pct"), path,
+    write_report_csv(accuracy.select("iteration", "accuracy_pct"), path,
                      "Dataset number, Accuracy", single_file=True)
 
 
 def write_predictions_csv(log: DataFrame, path: str) -> None:
     """``Iteration, Classification, Prediction`` lines; a folder of parts, no padding rows."""
-    write_report_csv(log.orderBy("iteration").select("iteration", "classification", "prediction"),
-                     path, "Iteration, Classification, Prediction")
+    write_report_csv(log.select("iteration", "classification", "prediction"), path,
+                     "Iteration, Classification, Prediction")
 
 
 def best_iteration(accuracy: DataFrame, group_by=()) -> DataFrame:

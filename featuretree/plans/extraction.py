@@ -15,7 +15,7 @@ from featuretree.plans import career as C
 from featuretree.sources import catalog
 from featuretree.sources.feature_csv import read_feature_csv, write_feature_csv
 from featuretree.sources.tables import RAW_TABLES, scan_table
-from featuretree.session import work_dir
+from featuretree.session import new_output_path
 
 
 # ---------------------------------------------------------------- loading
@@ -200,22 +200,23 @@ def describe_feature_stages(spark: SparkSession, base_dir: str) -> DataFrame:
     return describe_stages(spark)
 
 
-def feature_csv_path(spark: SparkSession) -> str:
-    return f"{work_dir(spark)}/exports/career_features_csv"
-
-
-def career_feature_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+def export_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, str]:
     """The original extraction: stages as tables, stage schemas, then the CSV export.
 
-    Returns the exported table (read back from its stage table).
+    Returns the exported table (read back from its stage table) and the CSV folder.
     """
     stages = extract_stages(spark, base_dir)
     catalog.write_table(describe_stages(spark), "extract_stage_schemas")
-    write_feature_csv(stages["feature_table"], feature_csv_path(spark))
-    return stages["feature_table"]
+    path = new_output_path(spark, "exports/career_features_csv")
+    write_feature_csv(stages["feature_table"], path)
+    return stages["feature_table"], path
+
+
+def career_feature_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the original extraction with its CSV export and return the exported table."""
+    return export_features(spark, base_dir)[0]
 
 
 def feature_csv_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the original career table as CSV and read the file back as text."""
-    career_feature_extract(spark, base_dir)
-    return read_feature_csv(spark, feature_csv_path(spark))
+    return read_feature_csv(spark, export_features(spark, base_dir)[1])

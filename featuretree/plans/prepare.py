@@ -17,7 +17,7 @@ from featuretree.functions.columns import (encode_label_sql, impute_zero_sql,
                                            impute_zero_text_sql, q, strict_double_sql,
                                            year_prefix_sql)
 from featuretree.plans import career as C
-from featuretree.plans.extraction import career_feature_extract, feature_csv_path
+from featuretree.plans.extraction import export_features
 from featuretree.sources.feature_csv import read_feature_csv
 from featuretree.sources.tables import scan_table
 
@@ -99,8 +99,8 @@ def feature_csv_prepare(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The id column is dropped, as the original training script does.
     """
-    career_feature_extract(spark, base_dir)
-    return prepare_rows(read_feature_csv(spark, feature_csv_path(spark)), keep_id=False)
+    _, path = export_features(spark, base_dir)
+    return prepare_rows(read_feature_csv(spark, path), keep_id=False)
 
 
 PREPARED_FEATURES = C.FEATURES + ["debut"]

@@ -106,6 +106,29 @@ def fact_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def outfield_double_count_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per player, career fielding games that the outfield split counts a second time.
+
+    A split row restates an outfield row of the same player, season and stint.
+    Games are summed per stint first, so the join meets one row per stint and
+    a player with very many rows is spread over their seasons.
+    """
+    stint = [C.KEY, "yearID", "stint"]
+    games = F.sum("G").alias("games")
+    split = scan_table(spark, base_dir, "fielding_of_split").groupBy(*stint).agg(games)
+    outfield = (scan_table(spark, base_dir, "fielding").where(F.col("Pos") == "OF")
+                .select(*stint).distinct().withColumn("restated", F.lit(True)))
+    per_player = split.join(outfield, stint, "left").groupBy(C.KEY).agg(
+        F.sum(F.when(F.col("restated"), F.col("games"))).alias("restated_games"),
+        F.sum(F.when(F.col("restated").isNull(), F.col("games"))).alias("split_only_games"))
+    careers = C.career_rollup(spark, base_dir, C.FIELDING).select(C.KEY, "GFielding")
+    restated = F.coalesce("restated_games", F.lit(0))
+    return careers.join(per_player, careers[C.KEY].eqNullSafe(per_player[C.KEY]), "left").select(
+        careers[C.KEY], "GFielding", restated.alias("restated_games"),
+        F.coalesce("split_only_games", F.lit(0)).alias("split_only_games"),
+        F.try_divide(restated.cast("double"), F.col("GFielding").cast("double")).alias("restated_share"))
+
+
 def fielding_heavy_players_top10(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k players with most fielding rows and their share of all fielding rows.
 

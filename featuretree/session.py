@@ -118,6 +118,11 @@ def work_dir(spark: SparkSession) -> str:
     return os.path.join(os.path.dirname(base) if "/" in base else base, "featuretree-work")
 
 
+def new_output_path(spark: SparkSession, label: str) -> str:
+    """A path in the work folder that nothing else uses, so no run touches another's files."""
+    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of the Parquet file or folder holding input table ``name``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"

@@ -1,8 +1,9 @@
 """Writing results as tables and reporting their schemas.
 
-Tables are external Parquet tables in the shared work folder: a rerun replaces
-the folder's content (``overwrite``) and re-registers the name, so jobs are
-re-runnable and a table never accumulates rows from an earlier run.
+Tables are external Parquet tables in the shared work folder.  Every run writes
+a folder of its own and then points the table's name at it, so a table never
+mixes rows of two runs, keeps its old rows until the new ones are complete, and
+results of an earlier run (of another source folder, say) stay readable.
 """
 
 from __future__ import annotations
@@ -10,24 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuretree.session import work_dir
+from featuretree.session import new_output_path
 
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    return f"{work_dir(spark)}/tables/{name}"
-
-
-def write_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
-    """Write ``df`` as table ``name``, replacing any earlier content; return the table."""
+def write_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df``, let table ``name`` stand for it from now on, and return the stored rows."""
     spark = df.sparkSession
-    path = location or table_location(spark, name)
+    path = new_output_path(spark, f"tables/{name}")
+    df.write.mode("errorifexists").parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
-    return spark.table(name)
+    spark.catalog.createTable(name, path, "parquet", schema=df.schema)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

@@ -104,7 +104,3 @@ def scan_table(spark: SparkSession, base_dir: str, name: str,
     declared = schema if schema is not None else SCHEMAS[name]
     df = spark.read.parquet(table_path(base_dir, name))
     return check_schema(df, declared, name)
-
-
-def scan_tables(spark: SparkSession, base_dir: str, names=RAW_TABLES) -> dict[str, DataFrame]:
-    return {name: scan_table(spark, base_dir, name) for name in names}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featuretree.plans import career as C
-from featuretree.plans import experiment, extraction, prepare, quality, selection, staged
+from featuretree.plans import experiment, extraction, forecast, prepare, quality, selection, staged
 from featuretree.streaming import streams
 
 from .conftest import data_dir, duck
@@ -43,6 +43,23 @@ def test_experiment_laws(spark):
     for r in report:
         assert r.n == math.ceil(0.2 * n)
         assert all(0.0 <= v <= 1.0 for v in (r.accuracy, r.precision, r.recall, r.f1))
+    metrics = {r.criterion: r for r in report}
+    matrix = {(r.criterion, r.actual): r for r in experiment.best_tree_confusion_df(exp).collect()}
+    for crit in experiment.CRITERIA:
+        yes, no, total = (matrix[crit, a] for a in ("1", "0", "total"))
+        assert total.total == metrics[crit].n == yes.total + no.total
+        assert math.isclose((yes.pred_1 + no.pred_0) / total.total, metrics[crit].accuracy)
+    trees = {}
+    for r in experiment.tree_depth_profile_df(exp).collect():
+        trees.setdefault((r.criterion, r.iteration), []).append(r)
+    assert len(trees) == 10
+    for leaves in trees.values():
+        assert {r.leaves for r in leaves} == {len(leaves)}
+        assert {r.tree_depth for r in leaves} == {max(r.leaf_depth for r in leaves)}
+        assert math.isclose(sum(2.0 ** -r.leaf_depth for r in leaves), 1.0)
+        assert sum(r.test_rows for r in leaves) == math.ceil(0.2 * n)
+        assert sum(r.train_rows for r in leaves) == n - math.ceil(0.2 * n)
+        assert math.isclose(sum(r.test_share for r in leaves), 1.0)
     selected = exp.selected.collect()
     assert all(len(r.feature_names) == 10 for r in selected)
 
@@ -56,6 +73,28 @@ def test_original_experiment_writes_reports(spark):
     assert spark.table("experiment_best_class_report").count() == 8
 
 
+def test_forecast_covers_players_without_ballots_and_follows_the_saved_tree(spark):
+    base = data_dir(SMALL)
+    got = {r.playerID: r for r in forecast.unnominated_player_forecast(spark, base).collect()}
+    want = duck(base).sql("SELECT playerID FROM people WHERE playerID NOT IN (SELECT playerID FROM "
+                          "nominations WHERE category = 'Player' AND playerID IS NOT NULL)").fetchall()
+    assert set(got) == {p for p, in want}
+    nodes = {n.node_id: n for n in spark.table(forecast.TREE_TABLE).collect()}
+    child = {(n.parent_id, n.is_left): n.node_id for n in nodes.values()}
+    for player in forecast.unnominated_players(spark, base).collect():
+        at = nodes[0]
+        while at.feature is not None:
+            at = nodes[child[at.node_id, player[at.feature] <= at.threshold]]
+        assert (got[player.playerID].node_id, got[player.playerID].prediction) == (at.node_id, at.prediction)
+
+
+def test_results_of_two_source_folders_stay_readable(spark):
+    first = extraction.career_feature_table(spark, data_dir(SMALL))
+    rows = first.count()
+    other = extraction.career_feature_table(spark, data_dir("odd"))
+    assert first.count() == rows and other.count() == spark.table("career_feature_table").count()
+
+
 def test_staged_extract_resumes_after_a_stop(spark):
     base = data_dir(SMALL)
     root = tempfile.mkdtemp(prefix="run-stages-") + "/stages"
