@@ -63,9 +63,11 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 def answer(limits: DataFrame, context_limit: int) -> DataFrame:
     """One row of totals for any limit, also one that no document's length equals.
 
-    Limits below the shortest document return no row.
+    Below the shortest document all are cut; only an empty histogram returns no row.
     """
-    below = limits.where(F.col("context_limit") <= context_limit)
+    whole = limits.agg(F.max(F.col("docs_within") + F.col("docs_cut")).alias("docs_cut")).where("docs_cut IS NOT NULL")
+    none = {c: F.lit(0) for c in limits.columns} | {"context_limit": F.lit(-1), "docs_cut": F.col("docs_cut")}
+    below = limits.where(F.col("context_limit") <= context_limit).union(whole.select(*(v.alias(c) for c, v in none.items())))
     last = below.agg(F.max(F.struct(*below.columns)).alias("last")).select("last.*")
     return (last.where(F.col("context_limit").isNotNull())
             .withColumn("tokens_kept", F.col("tokens_within") + F.col("docs_cut") * context_limit)
