@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuretree.llm import compression, divergence, mixing, packing, passages, quantisation, shards, simhash, token_lengths, warc
+from featuretree.llm import alignment, compression, divergence, mixing, packing, passages, quantisation, shards, simhash, token_lengths, warc
 from featuretree.llm.frames import read_table
 from featuretree.session import materialize, new_table_path
 
@@ -97,3 +97,13 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     ids = materialize(docs.select(passages.document_key().alias("doc"), "doc_id").distinct(), "document-keys")
     return (found.join(ids, "doc").join(ids.select(F.col("doc").alias("other"), F.col("doc_id").alias("other_doc_id")), "other")
             .select("doc_id", "start_word", "n_words", "other_doc_id"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far two tokenizers cut each document alike, and how usual its pairs of overlapping tokens are."""
+    found = alignment.align(read_table(spark, base_dir, "documents"))
+    found = materialize(found.withColumn("groups_sha256", F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise(""))
+                        .drop("groups"), "aligned-tokens")
+    counts = materialize(alignment.pair_counts(found), "token-pair-counts")
+    return alignment.with_link_counts(found, counts).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

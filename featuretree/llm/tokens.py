@@ -22,11 +22,17 @@ def ranks_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def entries(path: str) -> list[bytes]:
+    """The bytes of each id."""
+    with open(path, "rb") as lines:
+        found = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+    return [found[i] for i in range(len(found))]
+
+
 @cache
 def encoder(path: str) -> Callable[[str], list[int]]:
     """A function from a text to its ids; names of special tokens are ordinary text."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    ranks = {token: rank for rank, token in enumerate(entries(path))}
     full, single = (tiktoken.Encoding("corpus", pat_str=p, mergeable_ranks=ranks, special_tokens={})
                     for p in (PATTERN, _SINGLE_BLANKS))
     return lambda text: (full if _BLANK_RUN.search(text) else single).encode_ordinary(text)
