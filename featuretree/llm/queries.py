@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuretree.llm import alignment, compression, divergence, mixing, packing, passages, quantisation, shards, simhash, token_lengths, warc
+from featuretree.llm import alignment, compression, divergence, licenses, mixing, packing, passages, quantisation, shards, simhash, token_lengths, warc
 from featuretree.llm.frames import read_table
 from featuretree.session import materialize, new_table_path
 
@@ -107,3 +107,10 @@ def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = materialize(alignment.pair_counts(found), "token-pair-counts")
     return alignment.with_link_counts(found, counts).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, with the places of the common short phrases."""
+    found = licenses.document_licenses(licenses.notice_places(read_table(spark, base_dir, "documents")))
+    return found.select("doc_id", "n_words", F.col("n_phrases").alias("n_base"), F.col("first_phrase").alias("first_word"),
+                        F.col("last_phrase").alias("last_word"), F.col("phrase_labels").alias("base_labels"), "labels", "score")
