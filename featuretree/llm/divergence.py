@@ -138,18 +138,20 @@ def _nearest(shares: Column, references: list[list[float]]) -> Column:
 
 
 def with_verdict(measured: DataFrame, references: Reference, measures: str = "measures",
-                 limits: Limits = Limits()) -> DataFrame:
+                 limits: Limits = Limits(), lang: str = "lang") -> DataFrame:
     """Add to the measures base_failed, char_distance, word_distance and kept.
 
     A text without words is not kept.  Without any reference only the fixed
-    rules decide.
+    rules decide, and words only count against texts of a language that has one
+    or isn't known.
     """
     m, chars, common = col(measures), free_name(measured, "_chars"), free_name(measured, "_common")
     # Columns of their own, so that each distance is worked out once for all its uses.
     near = measured.withColumns({chars: _nearest(m["chars"], [r[0] for r in references.values()]),
                                  common: _nearest(m["common"], [r[1] for r in references.values()])})
+    comparable = col(lang).isNull() | col(lang).isin(*references)
     far = (((m["length"] >= limits.char_min_length) & (col(chars) > limits.char_distance))
-           | ((m["n_words"] >= limits.word_min_words) & (col(common) > limits.word_distance)))
+           | (comparable & (m["n_words"] >= limits.word_min_words) & (col(common) > limits.word_distance)))
     failed = _breaks_rules(m, limits)
     return near.withColumn(measures, F.struct(
         *(m[c].alias(c) for c in _MEASURES), failed.alias("base_failed"), col(chars).alias("char_distance"),
@@ -159,7 +161,11 @@ def with_verdict(measured: DataFrame, references: Reference, measures: str = "me
 def keep_typical(docs: DataFrame, text: str = "text", lang: str = "lang",
                  limits: Limits = Limits()) -> DataFrame:
     """The rows of ``docs`` that pass all rules, with the columns of ``docs``."""
-    name = free_name(docs, "measures")
-    measured = materialize(with_measures(docs, text), "quality-measures")
-    judged = with_verdict(measured, language_references(measured, lang, name, limits), name, limits)
-    return judged.where(col(name)["kept"]).select(*(col(c) for c in docs.columns))
+    # Stored without the texts: rows with equal texts share a verdict, so its hash and length lead back to them.
+    texts = docs.select(F.xxhash64(col(text)).alias("hash"), F.length(col(text)).alias("chars"), col(lang).alias("lang"), col(text).alias("text"))
+    measured = materialize(with_measures(texts).drop("text"), "quality-measures")
+    judged = with_verdict(measured, language_references(measured, limits=limits), limits=limits)
+    kept = materialize(judged.where(F.col("measures")["kept"]).select("hash", "chars").distinct(), "typical-texts")
+    key, chars = free_name(docs, "_hash"), free_name(docs, "_chars")
+    keyed = docs.withColumns({key: F.xxhash64(col(text)), chars: F.length(col(text))})
+    return keyed.join(kept.toDF(key, chars), [key, chars], "left_semi").select(*(col(c) for c in docs.columns))

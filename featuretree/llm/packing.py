@@ -37,7 +37,7 @@ def fix_dominating(counts: Counter[int], capacity: int) -> Bins:
     """
     fixed: Bins = []
     lengths = sorted(counts)
-    for long in reversed(lengths):
+    for long in reversed(lengths.copy()):
         while counts[long]:
             room = capacity - long
             own = counts[long] > 1
@@ -128,7 +128,7 @@ def token_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ca
             + ", ids array<int>" * with_ids)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, seen = tokens.encoder(path), Counter()
+        encode, seen = tokens.marked_encoder(path), Counter()
         for batch in batches:
             for at in range(0, len(batch), 512):  # long texts have many ids
                 rows, owner, ids = [], [], []

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -164,19 +165,27 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "e
     Two vectors are linked if their cosine in double precision is at least
     ``min_cosine`` and one looks through the other's list.  Equal vectors are
     always linked.  ``component_id`` is the smallest id reachable.  Vectors that
-    are null, zero, of another length than most, or that hold anything but finite
-    numbers link with nothing.  The index is fitted to ``sample_rows`` vectors.
+    are null, zero, or that hold anything but finite numbers link with nothing, and
+    vectors of one length only with each other.  The index is fitted to ``sample_rows`` vectors.
     """
     rows = vectors.select(col(vec_id).alias("vec_id"), col(vector).cast("array<float>").alias("vector"))
     usable = (F.forall("vector", lambda v: v.isNotNull() & (F.abs(v) < float("inf")))
               & F.exists("vector", lambda v: v != 0))
     rows = rows.withColumn("vector", F.when(usable, F.col("vector")))
     found = rows.where(F.col("vector").isNotNull())
-    length = found.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     alone = F.lit(0).cast("long")
-    if length is None:
+    # Models give vectors of one length, or of a few; each has an index of its own.
+    lengths = [r[0] for r in found.select(F.size("vector")).distinct().collect()]
+    known = [_groups(found.where(F.size("vector") == n), min_cosine, probes, sample_rows, list_rows, max_lists)
+             for n in sorted(lengths)]
+    if not known:
         return rows.select("vec_id", alone.alias("n_links"), F.col("vec_id").alias("component_id"))
-    found = found.where(F.size("vector") == length[0])
+    return rows.join(reduce(DataFrame.union, known), "vector", "left").select(
+        "vec_id", F.coalesce("n_links", alone).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+
+
+def _groups(found: DataFrame, min_cosine: float, probes: int, sample_rows: int, list_rows: int, max_lists: int) -> DataFrame:
+    """``(vector, component_id, n_links)`` of all distinct vectors, which have one length."""
     nodes = materialize(found.groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
                         .withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     sample = nodes.select("vector").orderBy(F.xxhash64("node")).limit(sample_rows).toArrow()
@@ -188,7 +197,5 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "e
     known = (nodes.join(counts, "node", "left").join(roots, "node", "left")
              .withColumn("root", F.coalesce("root", "node")))
     smallest = known.groupBy("root").agg(F.min("first").alias("component_id"))
-    known = known.join(smallest, "root").select("vector", "component_id", (
-        F.coalesce("links", alone) + F.col("copies") - 1).alias("n_links"))
-    return rows.join(known, "vector", "left").select(
-        "vec_id", F.coalesce("n_links", alone).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    return known.join(smallest, "root").select("vector", "component_id", (
+        F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))

@@ -35,11 +35,11 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each document lies after a global shuffle into 16 shards, and with one shard more."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, base_dir, "documents")
     path = new_table_path(spark, "shards")
     shards.write_shards(docs, path, n_shards=16)
     text = F.coalesce("row.text", F.lit(""))
-    return shards.read_shards(spark, path).select(
+    return shards.read_shards(spark, path, docs.schema).select(
         "row.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
         "shard", F.col("slot").cast("long").alias("slot"), shards.shard_of(F.col("row.doc_id"), 17).alias("grown_shard"))

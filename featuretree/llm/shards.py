@@ -12,6 +12,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featuretree.llm.frames import col
 
@@ -50,9 +51,13 @@ def write_shards(docs: DataFrame, path: str, n_shards: int = 16, key: str = "doc
      .write.partitionBy("shard").parquet(path))
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """All rows in ``row`` with their ``shard`` and ``slot``, their place in it from 0 without gaps."""
-    rows = spark.read.schema(spark.read.parquet(path).schema).parquet(path)
+def read_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows in ``row`` with their ``shard`` and ``slot``, their place in it from 0 without gaps.
+
+    ``schema`` is that of the rows written, since shards without any row have no file to tell it.
+    """
+    fields = T.StructType().add("bucket", "integer").add("place", "integer").add("row", schema).add("shard", "integer")
+    rows = spark.read.schema(fields).parquet(path)
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (rows.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
               .select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))

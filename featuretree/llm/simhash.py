@@ -166,17 +166,20 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Of rows that share this id one stays.  The columns are those of ``docs``.
     """
-    row, fp = free_name(docs, "_row"), free_name(docs, "_fp")
-    # Written once, so that each row keeps its number when lost tasks run again.
-    tagged = materialize(with_fingerprint(docs.withColumn(row, F.monotonically_increasing_id()),
-                                          fp, text, shingle_words), "simhash-documents")
-    prints = tagged.select(col(doc_id).alias("doc_id"), col(fp).alias("fingerprint"), col(row).alias("row"))
+    # Fingerprints are stored without the texts; a hash of id and text leads back to the rows.
+    row = F.xxhash64(col(doc_id), col(text))
+    texts = docs.select(col(doc_id).alias("doc_id"), row.alias("row"), col(text).alias("_text"))
+    prints = materialize(with_fingerprint(texts, "fingerprint", "_text", shingle_words).drop("_text"), "fingerprints")
     firsts = prints.groupBy("fingerprint").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("first"))
     firsts = materialize(firsts, "first-rows")
     links = fingerprint_links(firsts.select(F.col("fingerprint").alias("fp")), max_bits)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    kept = (firsts.join(roots, "fingerprint", "left")
-            .groupBy(F.coalesce("root", "fingerprint").alias("root")).agg(F.min("first").alias("first"))
-            .select(F.col("first.row").alias(row)))
-    return tagged.join(kept, row, "left_semi").drop(row, fp)
+    key, copy = free_name(docs, "_key"), free_name(docs, "_copy")
+    kept = materialize(firsts.join(roots, "fingerprint", "left")
+                       .groupBy(F.coalesce("root", "fingerprint").alias("root")).agg(F.min("first").alias("first"))
+                       .select(F.col("first.row").alias(key)), "kept-rows")
+    found = docs.withColumn(key, row).join(kept, key, "left_semi")
+    # Only rows equal in id and text are still together.
+    return (found.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(col(copy) == 1)
+            .select(*(col(c) for c in docs.columns)))

@@ -12,6 +12,7 @@ import tiktoken
 
 # How the vocabulary cuts text into pieces before merging bytes.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+END_MARK = "<|endoftext|>"
 # Only a run of white space needs the look-ahead, and matching is half as fast again without it.
 _SINGLE_BLANKS = PATTERN.replace(r"\s+(?!\S)|", "")
 _BLANK_RUN = re.compile(r"\s\s")
@@ -36,3 +37,18 @@ def encoder(path: str) -> Callable[[str], list[int]]:
     full, single = (tiktoken.Encoding("corpus", pat_str=p, mergeable_ranks=ranks, special_tokens={})
                     for p in (PATTERN, _SINGLE_BLANKS))
     return lambda text: (full if _BLANK_RUN.search(text) else single).encode_ordinary(text)
+
+
+@cache
+def marked_encoder(path: str) -> Callable[[str], list[int]]:
+    """Like :func:`encoder`, but a text's end marks have the id after the last entry, as their own tokens."""
+    encode, mark = encoder(path), len(entries(path))
+
+    def marked(text: str) -> list[int]:
+        first, *others = text.split(END_MARK)
+        ids = encode(first)
+        for part in others:
+            ids += [mark, *encode(part)]
+        return ids
+
+    return marked
