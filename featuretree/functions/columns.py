@@ -16,6 +16,8 @@ MISSING_TEXT = "\\N"
 # The missing-value marker as a Spark SQL string literal (backslash escaped).
 _MISSING_SQL = "'\\\\N'"
 
+_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def q(name: str) -> str:
     """Quote an identifier for SQL (names such as ``2B`` start with a digit)."""
@@ -45,12 +47,14 @@ def year_prefix_sql(expr: str) -> str:
 def strict_double_sql(expr: str, name: str) -> str:
     """Parse text as a double; text that is not a number fails the job.
 
-    Surrounding white space is ignored.  The check does not depend on the
-    session's ANSI setting: the value is parsed with TRY_CAST and an
-    unparseable non-NULL input raises an error naming the column.
+    Surrounding white space is ignored.  A number has digits, and may have a
+    sign, a decimal point and an exponent; a cast alone would also take the type
+    suffixes of ``12d`` and ``1f``, and ``NaN``.  The check does not depend on the
+    session's ANSI setting, and its error names the column.
     """
     label = name.replace("'", "")
-    parsed = f"TRY_CAST(TRIM({_text(expr)}) AS DOUBLE)"
+    text = f"TRIM({_text(expr)})"
+    parsed = f"CASE WHEN {text} RLIKE '{_NUMBER}' THEN TRY_CAST({text} AS DOUBLE) END"
     return (f"CASE WHEN {expr} IS NOT NULL AND {parsed} IS NULL THEN "
             f"CAST(RAISE_ERROR(CONCAT('malformed number in {label}: ', {_text(expr)})) AS DOUBLE) "
             f"ELSE {parsed} END")

@@ -256,6 +256,22 @@ def score_rows(tree: DataFrame, rows: DataFrame, id_col: str,
                 return materialize(reduce(DataFrame.unionByName, finished), "tree-scored")
 
 
+def predictions_by_depth(grown: GrownTrees, tree_cols: Sequence[str], id_col: str,
+                         depths: Sequence[int]) -> DataFrame:
+    """What every tree would predict if growth had stopped at each of ``depths``; 0 sets no limit.
+
+    A tree stopped early is the top of the full one, since a split depends only
+    on the rows above it.  So a held-out row's leaf names the node it would have
+    ended in, and the full tree serves all depths: ``(*tree_cols, id_col,
+    max_depth, prediction)``.
+    """
+    end = F.when(F.col("max_depth") > 0, F.expr("LEFT(path, max_depth)")).otherwise(F.col("path"))
+    reached = (grown.predictions.select(*tree_cols, id_col, "path", F.explode(F.array(*map(F.lit, depths))).alias("max_depth"))
+               .withColumn("path", end))
+    return reached.join(grown.nodes.select(*tree_cols, "path", "prediction"), [*tree_cols, "path"]).select(
+        *tree_cols, id_col, "max_depth", "prediction")
+
+
 def feature_importance(nodes: DataFrame, tree_cols: Sequence[str], names: DataFrame,
                        names_col: str = "feature_names") -> DataFrame:
     """Share of each tree's total impurity decrease contributed by each feature.

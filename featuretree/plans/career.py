@@ -23,8 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuretree.operators.labels import (category_rows, never_positive_pairs, positive_rows,
-                                          resolve_labels, resolve_labels_faithful)
+from featuretree.operators.labels import category_rows, resolve_labels, resolve_labels_faithful
 from featuretree.operators.relational import stack_sources
 from featuretree.operators.rollup import entity_rollup, period_span
 from featuretree.sources.tables import FACT_TABLES, scan_table
@@ -88,9 +87,16 @@ def rollup_from_stacked(stacked: DataFrame, spec: RollupSpec) -> DataFrame:
     return entity_rollup(stacked, KEY, PERIOD, spec.measures, spec.years)
 
 
-def career_rollup(spark: SparkSession, base_dir: str, spec: RollupSpec) -> DataFrame:
-    """One row per player id present in the family's tables (orphans included)."""
-    return rollup_from_stacked(seasons_stacked(spark, base_dir, spec, None), spec)
+def career_rollup(spark: SparkSession, base_dir: str, spec: RollupSpec,
+                  only: DataFrame | None = None) -> DataFrame:
+    """One row per player id present in the family's tables (orphans included).
+
+    With ``only``, a table of players, the season rows of all others go before the rollup.
+    """
+    seasons = seasons_stacked(spark, base_dir, spec, None)
+    if only is not None:
+        seasons = seasons.join(only.select(KEY), KEY, "left_semi")
+    return rollup_from_stacked(seasons, spec)
 
 
 # ---------------------------------------------------------------- labels
@@ -130,12 +136,10 @@ def assemble_corrected(labels: DataFrame, batting: DataFrame, fielding: DataFram
 
 
 def career_feature_table_df(spark: SparkSession, base_dir: str) -> DataFrame:
-    return assemble_corrected(
-        election_labels_df(spark, base_dir),
-        career_rollup(spark, base_dir, BATTING),
-        career_rollup(spark, base_dir, FIELDING),
-        career_rollup(spark, base_dir, PITCHING),
-        people_debut(spark, base_dir))
+    """Only about one player in a hundred is nominated, so the others' seasons are left out first."""
+    labels = election_labels_df(spark, base_dir)
+    rollups = [career_rollup(spark, base_dir, spec, only=labels) for spec in ROLLUPS]
+    return assemble_corrected(labels, *rollups, people_debut(spark, base_dir))
 
 
 def assemble_faithful(labels: DataFrame, batting: DataFrame, fielding: DataFrame,
@@ -170,10 +174,3 @@ def all_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
 def career_span(spark: SparkSession, base_dir: str) -> DataFrame:
     return period_span(all_seasons(spark, base_dir), KEY, PERIOD)
 
-
-__all__ = ["BATTING", "FIELDING", "PITCHING", "ROLLUPS", "FEATURES", "TABLE_COLUMNS", "KEY",
-           "career_rollup", "seasons_stacked", "election_labels_df",
-           "election_labels_faithful_df", "career_feature_table_df",
-           "assemble_corrected", "assemble_faithful",
-           "people_debut", "player_ballots_df", "positive_rows", "never_positive_pairs",
-           "career_span", "all_seasons"]

@@ -12,19 +12,19 @@ training rows (``select_on="train"``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featuretree.functions.columns import percent_truncated, q
+from featuretree.functions.columns import q
 from featuretree.operators.metrics import (accuracy_percent, best_per_group, binary_metrics,
                                            classification_report, confusion_matrix)
 from featuretree.operators.ordering import global_row_number
 from featuretree.operators.selection import chi2_scores, rank_features
-from featuretree.operators.split import holdout_series
+from featuretree.operators.split import holdout_series, holdout_split as split_once
 from featuretree.operators.tree import feature_importance, grow_trees, node_table, number_nodes
 from featuretree.plans import career as C
 from featuretree.plans.prepare import LABEL, PREPARED_FEATURES, feature_csv_prepare, prepared_corrected
@@ -65,10 +65,13 @@ def _selected_per_iteration(scores: DataFrame, features: Sequence[str], k: int)
 def run_experiment(prepared: DataFrame, key: str, features: Sequence[str] = PREPARED_FEATURES,
                    k: int = 10, ratio: float = 0.2, seeds: Sequence[int] = SEEDS,
                    criteria: Sequence[str] = CRITERIA, select_on: str = "all",
-                   max_depth: int | None = None) -> Experiment:
+                   max_depth: int | None = None,
+                   split: Callable[[DataFrame], DataFrame] | None = None) -> Experiment:
     """Run every (criterion, iteration) of the experiment on ``prepared`` rows.
 
     ``prepared`` has a unique ``key``, the numeric ``features`` and ``label``.
+    Iterations are one holdout for each of ``seeds``, unless ``split`` gives each
+    row, known by ``rid``, an iteration and ``is_test`` for all it takes part in.
     """
     features = list(features)
     values = ", ".join(f"CAST({q(c)} AS DOUBLE)" for c in features)
@@ -77,14 +80,13 @@ def run_experiment(prepared: DataFrame, key: str, features: Sequence[str] = PREP
     base = materialize(prepared.selectExpr(f"{q(key)} AS rid", f"ARRAY({values}) AS xs",
                                            f"CAST({LABEL} AS DOUBLE) AS label"),
                        "experiment-rows")
-    splits = materialize(holdout_series(base, ["rid"], seeds, ratio), "experiment-splits")
+    splits = split(base) if split else holdout_series(base, ["rid"], seeds, ratio)
 
     if select_on == "all":
         unpacked = base.selectExpr("label", *[f"xs[{i}] AS {q(c)}" for i, c in enumerate(features)])
         scores = chi2_scores(unpacked, features, "label")
         ranked = rank_features(scores, k)
-        per_it = ranked.withColumn(
-            "iteration", F.explode(F.array(*[F.lit(i + 1) for i in range(len(seeds))])))
+        per_it = ranked.crossJoin(splits.select("iteration").distinct())  # a row for each feature kept
         selected = _selected_per_iteration(per_it, features, k)
     elif select_on == "train":
         train = splits.where(~F.col("is_test"))
@@ -292,19 +294,15 @@ def tree_predict(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    from featuretree.operators.split import holdout_split as split
-    prepared = prepared_corrected(spark, base_dir)
-    return split(prepared.select(C.KEY, LABEL), [C.KEY], 0.2, 0).select(C.KEY, LABEL, "is_test")
+    prepared = materialize(prepared_corrected(spark, base_dir).select(C.KEY, LABEL), "labelled-players")
+    return split_once(prepared, [C.KEY], 0.2, 0).select(C.KEY, LABEL, "is_test")
 
 
 def holdout_split_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    prepared = prepared_corrected(spark, base_dir).select(C.KEY)
+    prepared = materialize(prepared_corrected(spark, base_dir).select(C.KEY), "labelled-players")
     return holdout_series(prepared, [C.KEY], SEEDS, 0.2).select("iteration", C.KEY, "is_test")
 
 
-__all__ = ["run_experiment", "Experiment", "percent_truncated"]
-
-
 # ---------------------------------------------------------------- logs and files
 
 def prediction_log(scored: DataFrame, iteration: str = "iteration", truth: str = "truth",

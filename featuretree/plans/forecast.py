@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +28,22 @@ def unnominated_players(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepare_rows(C.assemble_corrected(unlabelled, *rollups, waiting)).drop(LABEL)
 
 
-def train_election_tree(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    """Grow a Gini tree on all labelled players and save its nodes as ``election_tree``."""
-    rows = materialize(prepared_corrected(spark, base_dir), "forecast-training")
-    best = rank_features(chi2_scores(rows, PREPARED_FEATURES, LABEL), k).collect()
-    names = [c for c in PREPARED_FEATURES if c in {r.feature for r in best}]
+def fit_tree(rows: DataFrame, criterion: str = "gini", k: int = 10, max_depth: int | None = None,
+             features: Sequence[str] = PREPARED_FEATURES) -> DataFrame:
+    """Node rows of a tree on all stored ``rows``, with the ``k`` features that score best there."""
+    best = rank_features(chi2_scores(rows, features, LABEL), k).collect()
+    names = [c for c in features if c in {r.feature for r in best}]
     tree = F.lit("election").alias("tree")
     grown = grow_trees(rows.select(tree, C.KEY, F.array(*map(q, names)).alias("x"), LABEL),
-                       ["tree"], C.KEY, "x", LABEL, "gini")
-    listed = spark.range(1).select(tree, F.array(*map(F.lit, names)).alias("feature_names"))
-    return catalog.write_table(node_table(grown.nodes, ["tree"], listed).drop("tree"), TREE_TABLE)
+                       ["tree"], C.KEY, "x", LABEL, criterion, max_depth=max_depth)
+    listed = rows.sparkSession.range(1).select(tree, F.array(*map(F.lit, names)).alias("feature_names"))
+    return node_table(grown.nodes, ["tree"], listed).drop("tree")
+
+
+def train_election_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grow a Gini tree on all labelled players and save its nodes as ``election_tree``."""
+    rows = materialize(prepared_corrected(spark, base_dir), "forecast-training")
+    return catalog.write_table(fit_tree(rows), TREE_TABLE)
 
 
 def unnominated_player_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def check_schema(df: DataFrame, declared: T.StructType, name: str) -> DataFrame:
     """Return ``df`` with the declared columns, or raise if any differ.
 
     Names compare without case, like the analyzer does; types must be equal.
-    Extra stored columns are tolerated and dropped.
+    A column that isn't declared is a mismatch too.
     """
     stored = {f.name.lower(): f for f in df.schema.fields}
     problems = []
@@ -93,6 +93,8 @@ def check_schema(df: DataFrame, declared: T.StructType, name: str) -> DataFrame:
         elif found.dataType != field.dataType:
             problems.append(f"{field.name} is {found.dataType.simpleString()}, "
                             f"declared {field.dataType.simpleString()}")
+    known = {f.name.lower() for f in declared.fields}
+    problems += [f"undeclared column {c}" for c in df.columns if c.lower() not in known]
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
     return df.select([df[f.name].alias(f.name) for f in declared.fields])

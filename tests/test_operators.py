@@ -18,7 +18,7 @@ from featuretree.operators.ordering import global_row_number
 from featuretree.operators.relational import not_in, stack_sources
 from featuretree.operators.rollup import entity_rollup
 from featuretree.operators.selection import chi2_scores, rank_features, select_k_best
-from featuretree.operators.split import holdout_series, holdout_split
+from featuretree.operators.split import folds, holdout_series, holdout_split
 from featuretree.operators.tree import feature_importance, grow_trees, node_table, score_rows
 from featuretree.plans import career as C
 from featuretree.plans.prepare import prepare_rows
@@ -243,7 +243,26 @@ def test_split_of_repeated_rows_is_exact(spark):
     rows = [("x",)] * 40 + [("y",)] * 3
     df = spark.createDataFrame(rows, "k string")
     split = holdout_split(df, ["k"], 0.2, 0, salt=True)
+    assert split.columns == ["k", "is_test"]
     assert split.count() == 43 and split.where("is_test").count() == 9
+    with pytest.raises(ValueError, match="identify"):
+        holdout_split(df, ["k"], 0.2, 0)
+
+
+def test_split_does_not_sort_or_shuffle_the_rows(spark):
+    df = spark.range(5000).selectExpr("CAST(id AS STRING) AS k", "id AS x")
+    plan = holdout_series(df, ["k"], [0, 2])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
+
+
+@pytest.mark.parametrize("n", [0, 3, 1003])
+def test_folds_test_every_row_once(spark, n):
+    df = spark.range(n).selectExpr("CAST(id AS STRING) AS k")
+    rows = folds(df, ["k"], 5, seed=3).collect()
+    tested = [r for r in rows if r.is_test]
+    assert len(rows) == 5 * n and sorted(int(r.k) for r in tested) == list(range(n))
+    sizes = [sum(r.iteration == i for r in tested) for i in range(1, 6)]
+    assert max(sizes) - min(sizes) <= 1
 
 
 # ---------------------------------------------------------------- trees
