@@ -24,6 +24,11 @@ def q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(value: str) -> str:
+    """``value`` as a SQL string, whatever quotes or backslashes it holds."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _text(expr: str) -> str:
     return f"CAST({expr} AS STRING)"
 

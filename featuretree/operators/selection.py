@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featuretree.functions.columns import q
+from featuretree.functions.columns import q, text_literal
 from featuretree.sources.sql import sql_over
 
 
@@ -39,11 +39,11 @@ def chi2_scores(df: DataFrame, features: Sequence[str], label: str = "label",
         o1, s = f"_p{i}", f"_s{i}"
         o0, e0, e1 = f"({s} - {o1})", f"((_n - _n1) / _n * {s})", f"(_n1 / _n * {s})"
         score = (f"CASE WHEN _m{i} < 0 THEN CAST(RAISE_ERROR("
-                 f"'chi-squared needs non-negative values: {name}') AS DOUBLE) "
+                 f"{text_literal('chi-squared needs non-negative values: ' + name)}) AS DOUBLE) "
                  f"WHEN {s} = 0 THEN CAST(NULL AS DOUBLE) "
                  f"ELSE TRY_ADD(TRY_DIVIDE(POW({o0} - {e0}, 2), {e0}), "
                  f"TRY_DIVIDE(POW({o1} - {e1}, 2), {e1})) END")
-        entries.append(f"NAMED_STRUCT('position', {i + 1}, 'feature', '{name}', "
+        entries.append(f"NAMED_STRUCT('position', {i + 1}, 'feature', {text_literal(name)}, "
                        f"'score', CAST({score} AS DOUBLE))")
     keys = ", ".join(q(c) for c in group_by)
     group_sql = f"GROUP BY {keys}" if group_by else ""

@@ -30,7 +30,8 @@ from featuretree.plans import career as C
 from featuretree.plans.prepare import LABEL, PREPARED_FEATURES, feature_csv_prepare, prepared_corrected
 from featuretree.sources import catalog
 from featuretree.sources.feature_csv import write_report_csv
-from featuretree.session import materialize, new_output_path
+from featuretree.session import materialize
+from featuretree.sources.versions import write_version
 
 SEEDS = (0, 2, 4, 6, 8)
 CRITERIA = ("gini", "entropy")
@@ -208,21 +209,20 @@ def write_experiment_outputs(exp: Experiment, out_dir: str) -> None:
 
 # ---------------------------------------------------------------- jobs
 
-def _faithful_prepared(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Prepared rows of the original CSV export, numbered so each row has an id.
+def numbered_rows(rows: DataFrame) -> DataFrame:
+    """Prepared rows without an id, such as those of the original CSV export, numbered as ``rid``.
 
     The rows have no id of their own and may repeat; numbering them in the
     order of their content makes copies interchangeable, so the splits stay
     fixed as a multiset.
     """
-    rows = feature_csv_prepare(spark, base_dir)
     order = [F.col(f"`{c}`") for c in rows.columns]
     return global_row_number(rows, order, "rid")
 
 
 def election_tree_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    exp = run_experiment(_faithful_prepared(spark, base_dir), "rid", select_on="all")
-    write_experiment_outputs(exp, new_output_path(spark, "experiment"))
+    exp = run_experiment(numbered_rows(feature_csv_prepare(spark, base_dir)), "rid", select_on="all")
+    write_version(spark, "experiment", lambda new: write_experiment_outputs(exp, new))
     return exp.accuracy.select(*TREE, "test_rows", "accuracy_pct")
 
 

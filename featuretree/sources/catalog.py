@@ -3,7 +3,7 @@
 Tables are external Parquet tables in the shared work folder.  Every run writes
 a folder of its own and then points the table's name at it, so a table never
 mixes rows of two runs, keeps its old rows until the new ones are complete, and
-results of an earlier run (of another source folder, say) stay readable.
+its last versions (of another source folder, say) stay readable.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuretree.session import new_output_path
+from featuretree.sources.versions import write_version
 
 
 def _quote(name: str) -> str:
@@ -21,8 +21,7 @@ def _quote(name: str) -> str:
 def write_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df``, let table ``name`` stand for it from now on, and return the stored rows."""
     spark = df.sparkSession
-    path = new_output_path(spark, f"tables/{name}")
-    df.write.mode("errorifexists").parquet(path)
+    path = write_version(spark, f"tables/{name}", lambda new: df.write.mode("errorifexists").parquet(new))
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.catalog.createTable(name, path, "parquet", schema=df.schema)
     return spark.read.schema(df.schema).parquet(path)
