@@ -11,8 +11,10 @@ Each level is a handful of distributed steps:
 
 1. explode each row's feature vector to ``(tree, node, feature, value, label)``
    and count classes per distinct value (map-side combined);
-2. a window per ``(tree, node, feature)`` ordered by value turns the counts
-   into left/right class counts for every threshold, and the impurity gain;
+2. running sums ordered by value turn the counts into left/right class counts
+   for every threshold, and the impurity gain.  One task sums a node's values of
+   one feature.  On levels with a node too large for that, many tasks do: the
+   values are cut into ranges, and sums run inside each range and over their totals;
 3. the best split per node is an aggregate (highest gain, then lowest
    feature index, then lowest threshold, so ties resolve the same way every
    time);
@@ -45,6 +47,11 @@ from featuretree.sources.sql import sql_over
 GINI = "gini"
 ENTROPY = "entropy"
 
+# Ranges into which the values of a feature are cut, about equal in rows.
+VALUE_RANGES = 32
+# Rows of a node from which its values are summed range by range.
+LARGE_NODE = 1_000_000
+
 # Joins with node tables that are chained before the routed rows are written.
 LEVELS_PER_WRITE = 4
 
@@ -64,7 +71,7 @@ class GrownTrees:
 
 def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_col: str,
                label_col: str, criterion: Column | str, train_col: str | None = None,
-               max_depth: int | None = None) -> GrownTrees:
+               max_depth: int | None = None, large_node: int = LARGE_NODE) -> GrownTrees:
     """Grow one tree per distinct value of ``tree_cols``.
 
     ``rows``: tree columns, a row id, ``features_col`` (array<double>, the
@@ -83,6 +90,12 @@ def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_
             (F.col(train_col) if train_col else F.lit(True)).alias("_train")), "tree-rows")
         totals = stored.where("_train").groupBy(*tree_cols).agg(
             F.count_if(F.col("_y") != 1).alias("_t0"), F.count_if(F.col("_y") == 1).alias("_t1"))
+        totals = scratch.store(totals, "tree-sizes")
+        largest = totals.agg(F.max(F.col("_t0") + F.col("_t1"))).first()[0] or 0
+        if largest >= large_node:
+            stored = scratch.store(with_value_ranges(stored, tree_cols), "tree-rows")
+        else:
+            stored = stored.withColumn("_r", F.lit(None).cast("array<int>"))
         active = (stored.join(totals, tree_cols)
                   .withColumns({"path": F.lit(""), "_leaf": F.lit(None).cast("double")}))
         levels: list[DataFrame] = []
@@ -91,9 +104,11 @@ def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_
         while growing:
             depth = len(levels)
             may_split = max_depth is None or depth < max_depth
-            nodes = scratch.store(_level_nodes(active, tree_cols, depth, may_split), "tree-nodes")
+            nodes = scratch.store(_level_nodes(active, tree_cols, depth, may_split, largest >= large_node), "tree-nodes")
             levels.append(nodes)
-            growing = not nodes.where(F.col("feature_index").isNotNull()).isEmpty()
+            left = F.col("_l0") + F.col("_l1")
+            largest = nodes.agg(F.max(F.greatest(left, F.col("count_0") + F.col("count_1") - left))).first()[0] or 0
+            growing = largest > 0   # the rows of the largest child
             active = _descend(active, nodes, tree_cols)
             if not growing or len(levels) % LEVELS_PER_WRITE == 0:
                 active = scratch.store(active, "tree-rows")
@@ -106,6 +121,16 @@ def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_
                           materialize(predictions, "tree-predictions"))
 
 
+def with_value_ranges(rows: DataFrame, tree_cols: Sequence[str], ranges: int = VALUE_RANGES) -> DataFrame:
+    """Add ``_r``: for each value in ``_x`` the number of its range; higher ranges have higher values."""
+    shares = F.array(*(F.lit(i / ranges) for i in range(1, ranges)))
+    cuts = (rows.select(*tree_cols, F.posexplode("_x").alias("_f", "_v")).groupBy(*tree_cols, "_f")
+            .agg(F.array_distinct(F.percentile_approx("_v", shares, 1000)).alias("_cuts"))
+            .groupBy(*tree_cols).agg(F.map_from_entries(F.collect_list(F.struct("_f", "_cuts"))).alias("_cuts")))
+    below = F.transform("_x", lambda v, i: F.size(F.filter(F.element_at("_cuts", i), lambda c: c < v)))
+    return rows.join(F.broadcast(cuts), list(tree_cols), "left").withColumn("_r", below).drop("_cuts")  # a row for each tree
+
+
 def _descend(active: DataFrame, nodes: DataFrame, tree_cols: list[str]) -> DataFrame:
     """Move rows from the nodes of one level to their children.
 
@@ -117,7 +142,7 @@ def _descend(active: DataFrame, nodes: DataFrame, tree_cols: list[str]) -> DataF
     splits = F.col("feature_index").isNotNull()
     left = F.element_at("_x", F.col("feature_index") + 1) <= F.col("threshold")
     moved = active.join(at, [*tree_cols, "path"], "left").select(
-        *tree_cols, "_rid", "_x", "_y", "_crit", "_train",
+        *tree_cols, "_rid", "_x", "_r", "_y", "_crit", "_train",
         F.when(left, F.col("_l0")).otherwise(F.col("_t0") - F.col("_l0")).alias("_t0"),
         F.when(left, F.col("_l1")).otherwise(F.col("_t1") - F.col("_l1")).alias("_t1"),
         F.when(splits, F.concat("path", F.when(left, "L").otherwise("R")))
@@ -138,11 +163,11 @@ def _impurity_sql(a: str, b: str, crit: str = "_crit") -> str:
 
 
 def _level_nodes(active: DataFrame, tree_cols: list[str], depth: int,
-                 may_split: bool) -> DataFrame:
+                 may_split: bool, by_range: bool) -> DataFrame:
     """Node rows of one level: class counts, impurity, prediction and best split.
 
     The class counts of a node (``_t0``, ``_t1``) come with its rows from the
-    split that made it, so one window gives the counts on both sides of every
+    split that made it, so running sums give the counts on both sides of every
     threshold.  ``_l0`` and ``_l1`` are the counts left of the chosen one.  A
     midpoint that rounds up to the higher value would leave the right side
     empty, so the lower value is the threshold then.
@@ -151,18 +176,32 @@ def _level_nodes(active: DataFrame, tree_cols: list[str], depth: int,
     gain = (f"({_impurity_sql('_t0', '_t1')}) - (_l0 + _l1) / (_t0 + _t1) * "
             f"({_impurity_sql('_l0', '_l1')}) - (_t0 + _t1 - _l0 - _l1) / (_t0 + _t1) * "
             f"({_impurity_sql('_t0 - _l0', '_t1 - _l1')})")
+    if by_range:
+        value, spread, sums = "ARRAYS_ZIP(_x, _r)", ", e.col._r", f"""
+    ranges AS (
+      SELECT {keys}, _f, _range, SUM(_c0) AS _s0, SUM(_c1) AS _s1, MIN(_v) AS _least
+      FROM stats GROUP BY {keys}, _f, _range),
+    before AS (
+      SELECT {keys}, _f, _range, (SUM(_s0) OVER w) - _s0 AS _b0, (SUM(_s1) OVER w) - _s1 AS _b1,
+             LEAD(_least) OVER w AS _after
+      FROM ranges WINDOW w AS (PARTITION BY {keys}, _f ORDER BY _range)),
+    cum AS (
+      SELECT *, _b0 + SUM(_c0) OVER w AS _l0, _b1 + SUM(_c1) OVER w AS _l1, COALESCE(LEAD(_v) OVER w, _after) AS _next
+      FROM stats LEFT JOIN before USING ({keys}, _f, _range)
+      WINDOW w AS (PARTITION BY {keys}, _f, _range ORDER BY _v)),"""
+    else:
+        value, spread, sums = "_x", "", f"""
+    cum AS (
+      SELECT *, SUM(_c0) OVER w AS _l0, SUM(_c1) OVER w AS _l1, LEAD(_v) OVER w AS _next
+      FROM stats WINDOW w AS (PARTITION BY {keys}, _f ORDER BY _v)),"""
+    col = "e.col._x" if by_range else "e.col"
     sql = f"""
     WITH stats AS (
-      SELECT {keys}, e.pos AS _f, e.col AS _v,
+      SELECT {keys}, e.pos AS _f{spread and spread + " AS _range"}, {col} AS _v,
              COUNT_IF(_y <> 1) AS _c0, COUNT_IF(_y = 1) AS _c1
-      FROM {{rows}} LATERAL VIEW OUTER POSEXPLODE(_x) e AS pos, col
+      FROM {{rows}} LATERAL VIEW OUTER POSEXPLODE({value}) e AS pos, col
       WHERE _train
-      GROUP BY {keys}, e.pos, e.col),
-    cum AS (
-      SELECT *,
-        SUM(_c0) OVER w AS _l0, SUM(_c1) OVER w AS _l1, LEAD(_v) OVER w AS _next
-      FROM stats
-      WINDOW w AS (PARTITION BY {keys}, _f ORDER BY _v)),
+      GROUP BY {keys}, e.pos{spread}, {col}),{sums}
     cut AS (
       SELECT *, CASE WHEN (_v + _next) / 2 < _next THEN (_v + _next) / 2 ELSE _v END AS _mid
       FROM cum),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import Row
@@ -19,7 +20,7 @@ from featuretree.operators.relational import not_in, stack_sources
 from featuretree.operators.rollup import entity_rollup
 from featuretree.operators.selection import chi2_scores, rank_features, select_k_best
 from featuretree.operators.split import folds, holdout_series, holdout_split
-from featuretree.operators.tree import feature_importance, grow_trees, node_table, score_rows
+from featuretree.operators.tree import feature_importance, grow_trees, node_table, score_rows, with_value_ranges
 from featuretree.plans import career as C
 from featuretree.plans.prepare import prepare_rows
 from featuretree.sources.feature_csv import (read_feature_csv, read_report_csv,
@@ -298,6 +299,22 @@ def test_tree_matches_hand_computed_splits(spark):
         assert all(_walk(mine, [float(i)]) == y for i, y in zip(range(1, 9), labels))
 
 
+def test_values_of_one_feature_spread_over_ranges(spark):
+    df = spark.range(4000).selectExpr("'a' AS t", "ARRAY(POW(id, 3), 1D) AS _x")   # one continuous, one constant
+    rows = with_value_ranges(df, ["t"]).selectExpr("_x[0] AS v", "_r[0] AS r", "_r[1] AS same").orderBy("v").collect()
+    assert [r.r for r in rows] == sorted(r.r for r in rows) and {r.same for r in rows} == {0}
+    sizes = Counter(r.r for r in rows)
+    assert len(sizes) == 32 and max(sizes.values()) < 200
+
+
+def test_large_nodes_are_split_the_same_way(spark):
+    rows = [(i, [float(i * 37 % 101), float(i * i % 13), 2.0], float(i * 7 % 11 < 4)) for i in range(120)]
+    df = spark.createDataFrame(rows, "rid int, x array<double>, y double").withColumn("t", F.lit(1))
+    found = [sorted(map(tuple, grow_trees(df, ["t"], "rid", "x", "y", "gini", max_depth=4, large_node=n).nodes.collect()), key=str)
+             for n in (20, 10**6)]   # the first has large nodes on its upper levels only
+    assert found[0] == found[1] and len(found[0]) > 12
+
+
 def test_zero_gain_split_is_taken(spark):
     rows = [(1, [0.0, 0.0], 0.0), (2, [0.0, 1.0], 1.0), (3, [1.0, 0.0], 1.0), (4, [1.0, 1.0], 0.0)]
     df = spark.createDataFrame(rows, "rid int, x array<double>, y double").withColumn("t", F.lit(1))
