@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featuretree.llm.frames import col
+from featuretree.session import materialize
 
 
 def shard_of(key: Column, n_shards: int, seed: int = 0) -> Column:
@@ -59,6 +60,7 @@ def read_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     fields = T.StructType().add("bucket", "integer").add("place", "integer").add("row", schema).add("shard", "integer")
     rows = spark.read.schema(fields).parquet(path)
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (rows.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
-              .select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
+    # Stored, so that its size is known and the rows stay where they are while it is small.
+    starts = materialize(rows.groupBy("shard", "bucket").agg(F.count("*").alias("n")).select(
+        "shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")), "bucket-starts")
     return rows.join(starts, ["shard", "bucket"]).select("shard", (F.col("start") + F.col("place")).alias("slot"), "row")
