@@ -16,7 +16,7 @@ are computed from aggregated rows, never from a row-level join of a hot id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretree.functions.columns import q
@@ -57,6 +57,16 @@ def source_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.groupBy("source", "reason", C.KEY).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def normal_id(column: str) -> Column:
+    """An id without white space around it, in lower case."""
+    return F.lower(F.regexp_replace(column, r"^\s+|\s+$", ""))
+
+
+def near_register_ids(ids: DataFrame) -> DataFrame:
+    """``(_norm, matched_id)``: for each normal form the smallest register id that has it."""
+    return ids.groupBy(normal_id(C.KEY).alias("_norm")).agg(F.min(C.KEY).alias("matched_id"))
+
+
 def nominations_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ballot rows without an exactly matching player id, with a reason.
 
@@ -67,11 +77,8 @@ def nominations_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     ballots = scan_table(spark, base_dir, "nominations")
     ids = register_ids(spark, base_dir)
     clean, rejected = split_by_register(ballots, ids)
-    norm = "LOWER(REGEXP_REPLACE({c}, '^\\\\s+|\\\\s+$', ''))"
-    near = (ids.selectExpr(f"{norm.format(c=q(C.KEY))} AS _norm", f"{q(C.KEY)} AS _id")
-            .groupBy("_norm").agg(F.min("_id").alias("matched_id")))
-    tagged = (rejected.withColumn("_norm", F.expr(norm.format(c=q(C.KEY))))
-              .join(near, "_norm", "left")
+    tagged = (rejected.withColumn("_norm", normal_id(C.KEY))
+              .join(near_register_ids(ids), "_norm", "left")
               .withColumn("reason", F.when(F.col(C.KEY).isNull(), F.lit(NULL_ID))
                           .when(F.col("matched_id").isNotNull(), F.lit(NEAR_MATCH))
                           .otherwise(F.lit(UNKNOWN_ID)))
