@@ -71,7 +71,8 @@ class GrownTrees:
 
 def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_col: str,
                label_col: str, criterion: Column | str, train_col: str | None = None,
-               max_depth: int | None = None, large_node: int = LARGE_NODE) -> GrownTrees:
+               max_depth: int | None = None, large_node: int = LARGE_NODE,
+               weight_col: str | None = None, random_features: int | None = None, seed: int = 0) -> GrownTrees:
     """Grow one tree per distinct value of ``tree_cols``.
 
     ``rows``: tree columns, a row id, ``features_col`` (array<double>, the
@@ -79,7 +80,9 @@ def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_
     (rows with False are routed but not learned from).  ``criterion`` is
     'gini', 'entropy' or a column holding one of them per tree.
     With ``max_depth`` None the trees grow until every leaf is pure or has
-    no varying feature.
+    no varying feature.  ``weight_col`` holds how many times a row counts.
+    With ``random_features`` each split looks at so many of the features that
+    vary in its node, drawn by ``seed``.
     """
     tree_cols = list(tree_cols)
     crit = F.lit(criterion) if isinstance(criterion, str) else criterion
@@ -87,9 +90,11 @@ def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_
         stored = scratch.store(rows.select(
             *tree_cols, F.col(id_col).alias("_rid"), F.col(features_col).alias("_x"),
             F.col(label_col).cast("double").alias("_y"), crit.alias("_crit"),
-            (F.col(train_col) if train_col else F.lit(True)).alias("_train")), "tree-rows")
+            (F.col(train_col) if train_col else F.lit(True)).alias("_train"),
+            (F.col(weight_col) if weight_col else F.lit(1)).cast("long").alias("_w")), "tree-rows")
         totals = stored.where("_train").groupBy(*tree_cols).agg(
-            F.count_if(F.col("_y") != 1).alias("_t0"), F.count_if(F.col("_y") == 1).alias("_t1"))
+            F.sum(F.when(F.col("_y") != 1, F.col("_w")).otherwise(0)).alias("_t0"),
+            F.sum(F.when(F.col("_y") == 1, F.col("_w")).otherwise(0)).alias("_t1"))
         totals = scratch.store(totals, "tree-sizes")
         largest = totals.agg(F.max(F.col("_t0") + F.col("_t1"))).first()[0] or 0
         if largest >= large_node:
@@ -104,7 +109,8 @@ def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_
         while growing:
             depth = len(levels)
             may_split = max_depth is None or depth < max_depth
-            nodes = scratch.store(_level_nodes(active, tree_cols, depth, may_split, largest >= large_node), "tree-nodes")
+            nodes = scratch.store(_level_nodes(active, tree_cols, depth, may_split, largest >= large_node,
+                                               random_features, seed), "tree-nodes")
             levels.append(nodes)
             left = F.col("_l0") + F.col("_l1")
             largest = nodes.agg(F.max(F.greatest(left, F.col("count_0") + F.col("count_1") - left))).first()[0] or 0
@@ -142,7 +148,7 @@ def _descend(active: DataFrame, nodes: DataFrame, tree_cols: list[str]) -> DataF
     splits = F.col("feature_index").isNotNull()
     left = F.element_at("_x", F.col("feature_index") + 1) <= F.col("threshold")
     moved = active.join(at, [*tree_cols, "path"], "left").select(
-        *tree_cols, "_rid", "_x", "_r", "_y", "_crit", "_train",
+        *tree_cols, "_rid", "_x", "_r", "_y", "_crit", "_train", "_w",
         F.when(left, F.col("_l0")).otherwise(F.col("_t0") - F.col("_l0")).alias("_t0"),
         F.when(left, F.col("_l1")).otherwise(F.col("_t1") - F.col("_l1")).alias("_t1"),
         F.when(splits, F.concat("path", F.when(left, "L").otherwise("R")))
@@ -163,7 +169,7 @@ def _impurity_sql(a: str, b: str, crit: str = "_crit") -> str:
 
 
 def _level_nodes(active: DataFrame, tree_cols: list[str], depth: int,
-                 may_split: bool, by_range: bool) -> DataFrame:
+                 may_split: bool, by_range: bool, random_features: int | None, seed: int) -> DataFrame:
     """Node rows of one level: class counts, impurity, prediction and best split.
 
     The class counts of a node (``_t0``, ``_t1``) come with its rows from the
@@ -195,23 +201,30 @@ def _level_nodes(active: DataFrame, tree_cols: list[str], depth: int,
       SELECT *, SUM(_c0) OVER w AS _l0, SUM(_c1) OVER w AS _l1, LEAD(_v) OVER w AS _next
       FROM stats WINDOW w AS (PARTITION BY {keys}, _f ORDER BY _v)),"""
     col = "e.col._x" if by_range else "e.col"
+    split = "CASE WHEN _next IS NOT NULL THEN NAMED_STRUCT('f', _f, 't', _mid, 'l0', _l0, 'l1', _l1) END"
+    merit = f"CASE WHEN _next IS NOT NULL THEN NAMED_STRUCT('g', {gain}, 'f', -_f, 't', -_mid) END"
+    if random_features is None:
+        nodes = f"nodes AS (SELECT {keys}, MAX_BY({split}, {merit}) AS _best FROM cut GROUP BY {keys})"
+    else:  # the best split of each feature, then the best of the features drawn
+        draw = f"XXHASH64({', '.join(f'`{c}`' for c in tree_cols)}, path, _f, {int(seed)})"
+        nodes = f"""
+    tops AS (SELECT {keys}, _f, MAX_BY({split}, {merit}) AS _s, MAX({merit}) AS _m FROM cut GROUP BY {keys}, _f),
+    nodes AS (
+      SELECT {keys}, ARRAY_MAX(TRANSFORM(SLICE(ARRAY_SORT(COLLECT_LIST(
+          CASE WHEN _s IS NOT NULL THEN NAMED_STRUCT('draw', {draw}, 'm', _m, 's', _s) END)), 1, {int(random_features)}),
+          d -> NAMED_STRUCT('m', d.m, 's', d.s))).s AS _best
+      FROM tops GROUP BY {keys})"""
     sql = f"""
     WITH stats AS (
       SELECT {keys}, e.pos AS _f{spread and spread + " AS _range"}, {col} AS _v,
-             COUNT_IF(_y <> 1) AS _c0, COUNT_IF(_y = 1) AS _c1
+             SUM(IF(_y <> 1, _w, 0)) AS _c0, SUM(IF(_y = 1, _w, 0)) AS _c1
       FROM {{rows}} LATERAL VIEW OUTER POSEXPLODE({value}) e AS pos, col
       WHERE _train
       GROUP BY {keys}, e.pos{spread}, {col}),{sums}
     cut AS (
       SELECT *, CASE WHEN (_v + _next) / 2 < _next THEN (_v + _next) / 2 ELSE _v END AS _mid
       FROM cum),
-    nodes AS (
-      SELECT {keys}, MAX_BY(
-          CASE WHEN _next IS NOT NULL THEN
-            NAMED_STRUCT('f', _f, 't', _mid, 'l0', _l0, 'l1', _l1) END,
-          CASE WHEN _next IS NOT NULL THEN
-            NAMED_STRUCT('g', {gain}, 'f', -_f, 't', -_mid) END) AS _best
-      FROM cut GROUP BY {keys})
+    {nodes}
     SELECT {", ".join(f"`{c}`" for c in tree_cols)}, path, {depth} AS depth,
       _t0 AS count_0, _t1 AS count_1, {_impurity_sql('_t0', '_t1')} AS impurity,
       CASE WHEN _t1 > _t0 THEN 1D ELSE 0D END AS prediction,
