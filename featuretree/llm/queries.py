@@ -73,7 +73,7 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_table_path(spark, "archives")
     warc.write_archives(read_table(spark, base_dir, "pages"), path)
     found = warc.captures(warc.read_archives(spark, path)).select(
-        F.expr("try_cast(metadata.fields['page-id'] AS bigint)").alias("page_id"), "response.record_id",
+        F.expr("try_cast(metadata[0].fields['page-id'] AS bigint)").alias("page_id"), "response.record_id",
         "response.refers_to", "response.payload_bytes", "response.payload_digest",
         F.col("response.type").alias("record_type"))
     found = materialize(found, "captures")

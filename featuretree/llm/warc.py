@@ -8,10 +8,12 @@ Records name the one they belong with in ``WARC-Concurrent-To``.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import math
-import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,16 +94,10 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
      .write.option("lineSep", BREAK * 2).option("compression", "gzip").text(path))
 
 
-def _inflate(data: bytes) -> bytes:
-    """The content of one or more gzip members, or ``data`` itself if it isn't compressed."""
-    if data[:2] != b"\x1f\x8b":
-        return data
-    parts = []
-    while data[:2] == b"\x1f\x8b":
-        member = zlib.decompressobj(31)
-        parts.append(member.decompress(data))
-        data = member.unused_data
-    return b"".join(parts)
+def _opened(data: bytes) -> BinaryIO:
+    """The archive as a stream that is unpacked while it is read, from one or many gzip members."""
+    stream = io.BytesIO(data)
+    return gzip.GzipFile(fileobj=stream) if data[:2] == b"\x1f\x8b" else stream
 
 
 def _fields(lines: bytes) -> dict[str, str]:
@@ -109,17 +105,20 @@ def _fields(lines: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, colon, v in pairs if colon}
 
 
-def _records(data: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
+def _records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of each record; lengths tell where a block ends, whatever it holds."""
-    at, view = data.find(b"WARC/"), memoryview(data)
-    while at >= 0:
-        start = data.index(b"\r\n\r\n", at) + 4
-        headers = _fields(data[data.index(b"\r\n", at):start])
-        end = start + int(headers["content-length"])
-        if end > len(data):
+    while line := stream.readline():
+        if not line.startswith(b"WARC/"):
+            continue  # the breaks between records
+        lines = []
+        while (line := stream.readline()).strip():
+            lines.append(line)
+        headers = _fields(b"".join(lines))
+        size = int(headers.get("content-length", 0))
+        block = stream.read(size)
+        if not line or len(block) < size:
             raise ValueError(f"the archive ends within record {headers.get('warc-record-id')}")
-        yield headers, view[start:end]
-        at = data.find(b"WARC/", end)
+        yield headers, block
 
 
 RECORD = ("record_id string, type string, concurrent_to string, refers_to string, uri string, date string, "
@@ -144,8 +143,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows, held = [], 0
-                for h, block in _records(_inflate(content.as_py())):
-                    kind, payload = h.get("warc-type"), bytes(block)
+                for h, payload in _records(_opened(content.as_py())):
+                    kind = h.get("warc-type")
                     if h.get("content-type", "").startswith("application/http"):
                         payload = payload.partition(b"\r\n\r\n")[2]
                     fields = _fields(payload) if h.get("content-type") == "application/warc-fields" else {}
@@ -164,18 +163,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def captures(records: DataFrame) -> DataFrame:
-    """One row per capture: structs ``response`` (or revisit), ``request`` and ``metadata``.
+    """One row per capture: the struct ``response`` (or revisit), and arrays ``requests`` and ``metadata``.
 
     Records belong together if they name the same record in concurrent_to or
-    are that record.  A capture without a request or metadata has null there;
-    of several requests or metadata records it gets the one with the smallest id.
+    are that record.  The arrays are in the order of record ids, without
+    payloads; a capture without such records has null there.
     """
     tied = records.withColumn("hub", F.coalesce("concurrent_to", "record_id"))
     whole = F.struct(*(c for c in records.columns if c != "payload"))
 
-    def beside(kind: str) -> DataFrame:
-        return tied.where(F.col("type") == kind).groupBy("hub").agg(F.min_by(whole, "record_id").alias(kind))
+    def by_id(a: Column, b: Column) -> Column:  # structs that hold maps have no order of their own
+        return F.when(a["record_id"] < b["record_id"], -1).when(a["record_id"] > b["record_id"], 1).otherwise(0)
+
+    def beside(kind: str, name: str) -> DataFrame:
+        return tied.where(F.col("type") == kind).groupBy("hub").agg(F.array_sort(F.collect_list(whole), by_id).alias(name))
 
     return (tied.where(F.col("type").isin("response", "revisit"))
             .select("hub", F.struct(*records.columns).alias("response"))
-            .join(beside("request"), "hub", "left").join(beside("metadata"), "hub", "left").drop("hub"))
+            .join(beside("request", "requests"), "hub", "left").join(beside("metadata", "metadata"), "hub", "left").drop("hub"))
