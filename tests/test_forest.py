@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from featuretree.operators.tree import grow_trees, score_rows
@@ -54,3 +55,26 @@ def test_area_under_curve_counts_pairs(spark):
     frame = spark.createDataFrame(scored, "chance double, label double")
     assert area_under_curve(frame, "chance", "label").first().auc == want
     assert tuple(area_under_curve(frame.limit(0), "chance", "label").first()) == (0, 0, None)
+
+
+@pytest.mark.parametrize("random_features", [None, 2])
+def test_nodes_finished_in_one_task_are_split_as_by_many(spark, random_features):
+    rows = [(t, i, [float(i * 37 % 101), float(i * i % 13), 2.0, float(i * 37 % 101)], float(i * 7 % 11 < 4), i % 3 + 1 if (i + t) % 5 else None)
+            for t in (1, 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "t int, rid int, x array<double>, y double, times int").withColumn("train", F.col("times").isNotNull())
+    found = []
+    for values in (4 * 12, 10**6):   # the first has nodes of both kinds
+        grown = grow_trees(df, ["t"], "rid", "x", "y", "gini", "train", max_depth=6, weight_col="times",
+                           random_features=random_features, seed=3, subtree_values=values)
+        found.append([sorted(map(str, part.select(sorted(part.columns)).collect())) for part in (grown.nodes, grown.predictions)])
+    assert found[0] == found[1] and len(found[0][0]) > 20 and len(found[0][1]) == 24
+
+
+def test_trees_of_small_nodes_take_few_jobs(spark):
+    """A deep tree must not cost jobs for every level."""
+    df = spark.createDataFrame([(i, [float(i)], float(i % 2)) for i in range(40)], "rid int, x array<double>, y double").withColumn("t", F.lit(1))
+    spark.sparkContext.setJobGroup("deep-tree", "a tree of 40 levels")
+    grow_trees(df, ["t"], "rid", "x", "y", "gini")
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("deep-tree"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs < 40
