@@ -8,10 +8,10 @@
   a tenth of the fielding rows);
 * the debut parser classifies malformed date text instead of failing.
 
-Joins on the player id between fact rows and the player register are anti
-or semi joins: the register side is unique per id and the adaptive planner
-splits a skewed fact partition (``spark.sql.adaptive.skewJoin``).  Summaries
-are computed from aggregated rows, never from a row-level join of a hot id.
+Only the distinct player ids of fact rows are compared with the player
+register.  The rows then meet the unknown ids, which are few as a rule, so that
+Spark need not move the rows.  Summaries are computed from aggregated rows,
+never from a row-level join of a hot id.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from featuretree.functions.columns import q
 from featuretree.plans import career as C
+from featuretree.session import materialize
 from featuretree.sources import catalog
 from featuretree.sources.sql import sql_over
 from featuretree.sources.tables import FACT_TABLES, scan_table
@@ -34,10 +35,11 @@ def register_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def split_by_register(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined): rows whose id equals a register id, and the rest with a reason."""
-    clean = rows.join(ids, C.KEY, "left_semi")
-    rejected = rows.join(ids, C.KEY, "left_anti").withColumn(
-        "reason", F.when(F.col(C.KEY).isNull(), F.lit(NULL_ID)).otherwise(F.lit(UNKNOWN_ID)))
-    return clean, rejected
+    unknown = materialize(rows.select(C.KEY).where(F.col(C.KEY).isNotNull()).distinct().join(ids, C.KEY, "left_anti"),
+                          "unknown-ids")
+    marked = rows.join(unknown.withColumn("reason", F.lit(UNKNOWN_ID)), C.KEY, "left").withColumn(
+        "reason", F.when(F.col(C.KEY).isNull(), F.lit(NULL_ID)).otherwise(F.col("reason")))
+    return marked.where(F.col("reason").isNull()).drop("reason"), marked.where(F.col("reason").isNotNull())
 
 
 def source_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,8 +96,7 @@ def nominations_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_stats(df: DataFrame, name: str) -> DataFrame:
     """rows, distinct rows, repeats and the largest number of identical copies.
 
-    Grouping on every column treats NULL as equal to NULL; copies are
-    combined map-side, so a large group of copies costs one row per task.
+    NULL is equal to NULL.
     """
     groups = df.groupBy(*[F.col(q(c)) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     return groups.agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
