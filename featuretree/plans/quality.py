@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretree.functions.columns import q
+from featuretree.operators.relational import counted_rows
 from featuretree.plans import career as C
 from featuretree.session import materialize
 from featuretree.sources import catalog
@@ -98,7 +99,7 @@ def duplicate_stats(df: DataFrame, name: str) -> DataFrame:
 
     NULL is equal to NULL.
     """
-    groups = df.groupBy(*[F.col(q(c)) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = counted_rows(df, "_copies")
     return groups.agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
                       F.max("_copies").alias("max_copies")).select(
         F.lit(name).alias("table"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
