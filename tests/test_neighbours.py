@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from featuretree.operators.neighbours import nearest_neighbours
+from featuretree.operators.neighbours import _within, nearest_neighbours
 from featuretree.plans import career as C
 from featuretree.plans.comparables import comparable_players
 
@@ -52,3 +52,14 @@ def test_features_without_spread_and_their_unit_do_not_matter(spark):
 
     assert compared(1.0) == compared(4.0)
     assert len(compared(1.0)) == 60
+
+
+def test_distant_cells_send_no_pairs():
+    """Groups far apart: each row's neighbours are in its own group, so no others may be handed on."""
+    draw = np.random.default_rng(7)
+    asked, held = draw.normal(size=(50, 3)), draw.normal(size=(70, 3))
+    i, j, away = _within(asked, held + 100, 5, np.full(50, 2.0), np.ones(3))
+    assert len(i) == len(j) == len(away) == 0
+    i, j, away = _within(asked, held, 5, np.full(50, np.inf), np.ones(3))
+    want = np.sort(np.linalg.norm(asked[:, None] - held, axis=2), axis=1)[:, :5]
+    assert np.allclose(np.sort(away.reshape(50, 5), axis=1), want) and (i == np.repeat(np.arange(50), 5)).all()
