@@ -11,6 +11,7 @@ cannot change the result, and the final table equals a full rebuild.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,38 +106,29 @@ class CareerTable:
         self.output = BatchStore(spark, f"{root}/table", schema)
 
     def merge(self, batch: dict[str, DataFrame], batch_id: int) -> None:
-        """Apply one batch: ``batch`` maps raw table names to their new rows."""
-        touched = []
+        """Apply one batch: ``batch`` maps raw table names to their new rows.
+
+        Only nominees have a row in the table, so only their careers are summed.
+        """
         for spec in C.ROLLUPS:
             parts = {name: batch[name] for name in spec.sources if name in batch}
-            if not parts:
-                self.rollups[spec.name].write(
-                    self.spark.createDataFrame([], partial_schema(spec)), batch_id)
-                continue
-            part = rollup_partials(stack_sources(parts, spec.season_columns), spec)
-            self.rollups[spec.name].write(part, batch_id)
-            touched.append(part.select(C.KEY))
+            self.rollups[spec.name].write(
+                rollup_partials(stack_sources(parts, spec.season_columns), spec) if parts
+                else self.spark.createDataFrame([], partial_schema(spec)), batch_id)
         ballots = batch.get("nominations")
-        label_part = (ballot_partials(ballots) if ballots is not None
-                      else self.spark.createDataFrame([], LABEL_PARTIAL))
-        self.labels.write(label_part, batch_id)
-        touched.append(label_part.select(C.KEY))
+        self.labels.write(ballot_partials(ballots) if ballots is not None
+                          else self.spark.createDataFrame([], LABEL_PARTIAL), batch_id)
         people = batch.get("people")
-        people_part = (people.select(C.KEY, "debut") if people is not None
-                       else self.spark.createDataFrame([], "playerID string, debut string"))
-        self.people.write(people_part, batch_id)
-        touched.append(people_part.select(C.KEY))
-        ids = touched[0]
-        for more in touched[1:]:
-            ids = ids.unionByName(more)
-        ids = ids.where(F.col(C.KEY).isNotNull()).distinct().persist()
-        labels = labels_from_partials(self.labels.read().join(ids, C.KEY, "left_semi")).select(
-            C.KEY, "inducted")
+        self.people.write(people.select(C.KEY, "debut") if people is not None
+                          else self.spark.createDataFrame([], "playerID string, debut string"), batch_id)
+        stores = [*self.rollups.values(), self.labels, self.people]
+        touched = reduce(DataFrame.unionByName, [store.batch(batch_id).select(C.KEY) for store in stores]).distinct()
+        labels = labels_from_partials(self.labels.read().join(touched, C.KEY, "left_semi")).select(C.KEY, "inducted").persist()
+        ids = labels.select(C.KEY)
         rollups = [rollup_from_partials(self.rollups[s.name].read().join(ids, C.KEY, "left_semi"), s)
                    for s in C.ROLLUPS]
-        debut = self.people.latest([C.KEY]).join(ids, C.KEY, "left_semi")
-        self.output.write(C.assemble_corrected(labels, *rollups, debut), batch_id)
-        ids.unpersist()
+        self.output.write(C.assemble_corrected(labels, *rollups, self.people.latest([C.KEY], ids)), batch_id)
+        labels.unpersist()
 
     def current(self) -> DataFrame:
         return self.output.latest([C.KEY]).select(*C.TABLE_COLUMNS)

@@ -42,10 +42,15 @@ class BatchStore:
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(self.root)
 
-    def latest(self, keys: list[str]) -> DataFrame:
-        """The row written last for each key, whatever the order of the batch ids."""
+    def batch(self, batch_id: int) -> DataFrame:
+        """The stored rows of one batch."""
+        return self.read().where(F.col("batch_id") == int(batch_id))
+
+    def latest(self, keys: list[str], among: DataFrame | None = None) -> DataFrame:
+        """The row written last for each key (of those in ``among``), whatever the order of the batch ids."""
+        rows = self.read() if among is None else self.read().join(among, keys, "left_semi")
         newest = F.max(F.struct("written", *(f.name for f in self.schema.fields))).alias("row")
-        return self.read().groupBy(*keys).agg(newest).select("row.*").drop("written")
+        return rows.groupBy(*keys).agg(newest).select("row.*").drop("written")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
