@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featuretree.operators.relational import counted_rows
 from featuretree.plans import career as C
 from featuretree.session import materialize
 from featuretree.sources.tables import scan_table
@@ -18,7 +19,7 @@ MEASURES = {"batting": {m: m for m in ("R", "H", "X2B", "X3B", "HR", "RBI")},
 def season_values(rows: DataFrame, measures: dict[str, str]) -> DataFrame:
     """``(playerID, yearID, lgID, measure, value)``: sums over a player's season in a league; repeated rows count once."""
     season = [C.KEY, C.PERIOD, "lgID"]
-    sums = rows.distinct().groupBy(*season).agg(*(F.sum(m).alias(name) for m, name in measures.items()))
+    sums = counted_rows(rows, "copies").groupBy(*season).agg(*(F.sum(m).alias(name) for m, name in measures.items()))
     return sums.unpivot(season, list(measures.values()), "measure", "value")
 
 
