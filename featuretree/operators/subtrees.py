@@ -65,20 +65,29 @@ def _best_cuts(o: np.ndarray, x: np.ndarray, rank: np.ndarray, node: np.ndarray,
     return of[best], gain[best], np.where(middle < high, middle, low)
 
 
+def _features(lists: pa.ChunkedArray) -> np.ndarray:
+    """A row for each feature, filled chunk by chunk, so that the values are never held a third time."""
+    chunks = [c for c in lists.chunks if len(c)]
+    x, at = np.empty((len(chunks[0][0]), len(lists))), 0
+    for chunk in chunks:
+        x[:, at:at + len(chunk)] = chunk.flatten().to_numpy(zero_copy_only=False).reshape(len(chunk), -1).T
+        at += len(chunk)
+    return x
+
+
 def subtree_grower(tree_cols: list[str], schema: pa.Schema, max_depth: int | None,
                    random_features: int | None, seed: int) -> Callable[[pa.Table], pa.Table]:
     """A function from the rows of one node to its subtree: node rows, then a row for each held-out row (``_rid``)."""
 
     def grow(rows: pa.Table) -> pa.Table:
-        values = rows.column("_x").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float, copy=False)
-        x = np.ascontiguousarray(values.reshape(len(rows), -1).T)
+        x = _features(rows.column("_x"))
         train = rows.column("_train").to_numpy()
         weight = np.where(train, rows.column("_w").fill_null(0).to_numpy(), 0)
         positive = rows.column("_y").to_numpy() == 1
         w0, w1 = np.where(positive, 0, weight), np.where(positive, weight, 0)
         criterion, tree = rows.column("_crit")[0].as_py(), rows.column("_tree")[0].as_py()
         paths = [rows.column("path")[0].as_py()]
-        learned = np.flatnonzero(train)
+        learned = np.flatnonzero(train).astype(np.int32)
         ranks = [np.unique(v, return_inverse=True)[1].astype(np.int32) for v in x]
         orders = [learned[np.argsort(r[learned], kind="stable")] for r in ranks]
         node = np.zeros(len(rows), np.int64)

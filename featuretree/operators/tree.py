@@ -55,10 +55,10 @@ ENTROPY = "entropy"
 # Ranges into which the values of a feature are cut, about equal in rows.
 VALUE_RANGES = 32
 # Rows of a node from which its values are summed range by range.
-LARGE_NODE = 1_000_000
+LARGE_NODE = 4_000_000
 
-# Feature values of a node up to which one task grows everything below it (64 MB).
-SUBTREE_VALUES = 8_000_000
+# Feature values of a node up to which one task grows everything below it (256 MB).
+SUBTREE_VALUES = 32_000_000
 
 # Joins with node tables that are chained before the scored rows are written.
 LEVELS_PER_WRITE = 4

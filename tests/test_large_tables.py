@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from featuretree.operators import tree
 from featuretree.operators.relational import counted_rows
 from featuretree.plans.quality import split_by_register
 from featuretree.session import materialize
@@ -33,3 +34,15 @@ def test_latest_rows_of_some_keys(spark, tmp_path):
     some = spark.range(1).select(F.lit("a").alias("k"))
     assert [tuple(r) for r in store.latest(["k"], some).collect()] == [("a", 20)]
     assert store.batch(1).select("v").distinct().collect()[0].v == 10
+
+
+def test_a_tree_of_a_million_rows_costs_no_jobs_for_each_level(spark, monkeypatch):
+    def level(*args):
+        raise AssertionError("the tree was grown level by level")
+
+    monkeypatch.setattr(tree, "_level_nodes", level)
+    x = F.array((F.col("id") % 8).cast("double"))
+    rows = spark.range(1_100_000).select("id", F.lit(1).alias("tree"), x.alias("x"), (F.col("id") % 8 > 4).cast("int").alias("y"))
+    grown = tree.grow_trees(rows, ["tree"], "id", "x", "y", "gini")
+    nodes = {r.path: (r.count_0, r.count_1, r.threshold) for r in grown.nodes.collect()}
+    assert nodes == {"": (687_500, 412_500, 4.5), "L": (687_500, 0, None), "R": (0, 412_500, None)}
