@@ -14,9 +14,9 @@ handful of distributed steps each:
 1. explode each row's feature vector to ``(tree, node, feature, value, label)``
    and count classes per distinct value (map-side combined);
 2. running sums ordered by value turn the counts into left/right class counts
-   for every threshold, and the impurity gain.  One task sums a node's values of
-   one feature.  On levels with a node too large for that, many tasks do: the
-   values are cut into ranges, and sums run inside each range and over their totals;
+   for every threshold, and the impurity gain.  One task sums a node's distinct
+   values of one feature.  On levels where these are too many for that, many tasks do:
+   the values are cut into ranges, and sums run inside each range and over their totals;
 3. the best split per node is an aggregate (highest gain, then lowest
    feature index, then lowest threshold, so ties resolve the same way every
    time);
@@ -54,7 +54,7 @@ ENTROPY = "entropy"
 
 # Ranges into which the values of a feature are cut, about equal in rows.
 VALUE_RANGES = 32
-# Rows of a node from which its values are summed range by range.
+# Rows of a node that one task no longer takes; also how many distinct values are summed range by range.
 LARGE_NODE = 4_000_000
 
 # Feature values of a node up to which one task grows everything below it (256 MB).
@@ -107,11 +107,6 @@ def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_
             F.sum(F.when(F.col("_y") != 1, F.col("_w")).otherwise(0)).alias("_t0"),
             F.sum(F.when(F.col("_y") == 1, F.col("_w")).otherwise(0)).alias("_t1"))
         totals = scratch.store(totals, "tree-sizes")
-        largest = totals.agg(F.max(F.col("_t0") + F.col("_t1"))).first()[0] or 0
-        if largest >= large_node:
-            stored = scratch.store(with_value_ranges(stored, tree_cols), "tree-rows")
-        else:
-            stored = stored.withColumn("_r", F.lit(None).cast("array<int>"))
         active = (stored.join(totals, tree_cols)
                   .withColumns({"path": F.lit(""), "_leaf": F.lit(None).cast("double")}))
         width = stored.agg(F.max(F.size("_x"))).first()[0] or 1
@@ -125,11 +120,11 @@ def grow_trees(rows: DataFrame, tree_cols: Sequence[str], id_col: str, features_
             if held.where(~fits).isEmpty():
                 break
             active = active.join(held.where(~fits), [*tree_cols, "path"], "left_semi")
-            nodes = scratch.store(_level_nodes(active, tree_cols, len(levels), max_depth is None or len(levels) < max_depth,
-                                               largest >= large_node, random_features, seed), "tree-nodes")
+            counts = scratch.store(_value_counts(active, tree_cols), "tree-values")
+            distinct = counts.groupBy(*tree_cols, "path", "_f").count().agg(F.max("count")).first()[0] or 0
+            nodes = scratch.store(_level_nodes(counts, tree_cols, len(levels), max_depth is None or len(levels) < max_depth,
+                                               distinct >= large_node, random_features, seed), "tree-nodes")
             levels.append(nodes.drop("_l0", "_l1"))
-            left = F.col("_l0") + F.col("_l1")
-            largest = nodes.agg(F.max(F.greatest(left, F.col("count_0") + F.col("count_1") - left))).first()[0] or 0
             moved = scratch.store(_descend(active, nodes, tree_cols), "tree-rows")
             finished.append(moved.where(F.col("_leaf").isNotNull()).select(
                 *tree_cols, F.col("_rid").alias(id_col), "path", F.col("_leaf").alias("prediction")))
@@ -158,11 +153,11 @@ def _subtrees(rows: DataFrame, tree_cols: list[str], max_depth: int | None, rand
 def with_value_ranges(rows: DataFrame, tree_cols: Sequence[str], ranges: int = VALUE_RANGES) -> DataFrame:
     """Add ``_r``: for each value in ``_x`` the number of its range; higher ranges have higher values."""
     shares = F.array(*(F.lit(i / ranges) for i in range(1, ranges)))
-    cuts = (rows.select(*tree_cols, F.posexplode("_x").alias("_f", "_v")).groupBy(*tree_cols, "_f")
+    cuts = (rows.select(*tree_cols, F.posexplode("_x").alias("_i", "_v")).groupBy(*tree_cols, "_i")
             .agg(F.array_distinct(F.percentile_approx("_v", shares, 1000)).alias("_cuts"))
-            .groupBy(*tree_cols).agg(F.map_from_entries(F.collect_list(F.struct("_f", "_cuts"))).alias("_cuts")))
+            .groupBy(*tree_cols).agg(F.map_from_entries(F.collect_list(F.struct("_i", "_cuts"))).alias("_cuts")))
     below = F.transform("_x", lambda v, i: F.size(F.filter(F.element_at("_cuts", i), lambda c: c < v)))
-    return rows.join(F.broadcast(cuts), list(tree_cols), "left").withColumn("_r", below).drop("_cuts")  # a row for each tree
+    return rows.join(F.broadcast(cuts), list(tree_cols), "left").withColumn("_r", below).drop("_cuts")  # few rows
 
 
 def _descend(active: DataFrame, nodes: DataFrame, tree_cols: list[str]) -> DataFrame:
@@ -176,7 +171,7 @@ def _descend(active: DataFrame, nodes: DataFrame, tree_cols: list[str]) -> DataF
     splits = F.col("feature_index").isNotNull()
     left = F.element_at("_x", F.col("feature_index") + 1) <= F.col("threshold")
     moved = active.join(at, [*tree_cols, "path"], "left").select(
-        *tree_cols, "_rid", "_x", "_r", "_y", "_crit", "_train", "_w",
+        *tree_cols, "_rid", "_x", "_y", "_crit", "_train", "_w",
         F.when(left, F.col("_l0")).otherwise(F.col("_t0") - F.col("_l0")).alias("_t0"),
         F.when(left, F.col("_l1")).otherwise(F.col("_t1") - F.col("_l1")).alias("_t1"),
         F.when(splits, F.concat("path", F.when(left, "L").otherwise("R")))
@@ -196,9 +191,23 @@ def _impurity_sql(a: str, b: str, crit: str = "_crit") -> str:
     return _IMPURITY_SQL.format(a=a, b=b, crit=crit)
 
 
-def _level_nodes(active: DataFrame, tree_cols: list[str], depth: int,
+def _node_keys(tree_cols: list[str]) -> str:
+    return ", ".join([f"`{c}`" for c in tree_cols] + ["path", "_crit", "_t0", "_t1"])
+
+
+def _value_counts(active: DataFrame, tree_cols: list[str]) -> DataFrame:
+    """Training rows of both classes (``_c0``, ``_c1``) for each distinct value ``_v`` of feature ``_f`` in a node."""
+    keys = _node_keys(tree_cols)
+    return sql_over(f"""
+    SELECT {keys}, e.pos AS _f, e.col AS _v, SUM(IF(_y <> 1, _w, 0)) AS _c0, SUM(IF(_y = 1, _w, 0)) AS _c1
+    FROM {{rows}} LATERAL VIEW OUTER POSEXPLODE(_x) e AS pos, col
+    WHERE _train
+    GROUP BY {keys}, e.pos, e.col""", rows=active)
+
+
+def _level_nodes(counts: DataFrame, tree_cols: list[str], depth: int,
                  may_split: bool, by_range: bool, random_features: int | None, seed: int) -> DataFrame:
-    """Node rows of one level: class counts, impurity, prediction and best split.
+    """Node rows of one level, from its :func:`_value_counts`: class counts, impurity, prediction and best split.
 
     The class counts of a node (``_t0``, ``_t1``) come with its rows from the
     split that made it, so running sums give the counts on both sides of every
@@ -206,12 +215,13 @@ def _level_nodes(active: DataFrame, tree_cols: list[str], depth: int,
     midpoint that rounds up to the higher value would leave the right side
     empty, so the lower value is the threshold then.
     """
-    keys = ", ".join([f"`{c}`" for c in tree_cols] + ["path", "_crit", "_t0", "_t1"])
+    keys = _node_keys(tree_cols)
     gain = (f"({_impurity_sql('_t0', '_t1')}) - (_l0 + _l1) / (_t0 + _t1) * "
             f"({_impurity_sql('_l0', '_l1')}) - (_t0 + _t1 - _l0 - _l1) / (_t0 + _t1) * "
             f"({_impurity_sql('_t0 - _l0', '_t1 - _l1')})")
     if by_range:
-        value, spread, sums = "ARRAYS_ZIP(_x, _r)", ", e.col._r", f"""
+        counts = with_value_ranges(counts.withColumn("_x", F.array("_v")), [*tree_cols, "_f"]).withColumn("_range", F.col("_r")[0])
+        sums = f"""
     ranges AS (
       SELECT {keys}, _f, _range, SUM(_c0) AS _s0, SUM(_c1) AS _s1, MIN(_v) AS _least
       FROM stats GROUP BY {keys}, _f, _range),
@@ -224,11 +234,10 @@ def _level_nodes(active: DataFrame, tree_cols: list[str], depth: int,
       FROM stats LEFT JOIN before USING ({keys}, _f, _range)
       WINDOW w AS (PARTITION BY {keys}, _f, _range ORDER BY _v)),"""
     else:
-        value, spread, sums = "_x", "", f"""
+        sums = f"""
     cum AS (
       SELECT *, SUM(_c0) OVER w AS _l0, SUM(_c1) OVER w AS _l1, LEAD(_v) OVER w AS _next
       FROM stats WINDOW w AS (PARTITION BY {keys}, _f ORDER BY _v)),"""
-    col = "e.col._x" if by_range else "e.col"
     split = "CASE WHEN _next IS NOT NULL THEN NAMED_STRUCT('f', _f, 't', _mid, 'l0', _l0, 'l1', _l1) END"
     merit = f"CASE WHEN _next IS NOT NULL THEN NAMED_STRUCT('g', {gain}, 'f', -_f, 't', -_mid) END"
     if random_features is None:
@@ -243,12 +252,7 @@ def _level_nodes(active: DataFrame, tree_cols: list[str], depth: int,
           d -> NAMED_STRUCT('m', d.m, 's', d.s))).s AS _best
       FROM tops GROUP BY {keys})"""
     sql = f"""
-    WITH stats AS (
-      SELECT {keys}, e.pos AS _f{spread and spread + " AS _range"}, {col} AS _v,
-             SUM(IF(_y <> 1, _w, 0)) AS _c0, SUM(IF(_y = 1, _w, 0)) AS _c1
-      FROM {{rows}} LATERAL VIEW OUTER POSEXPLODE({value}) e AS pos, col
-      WHERE _train
-      GROUP BY {keys}, e.pos{spread}, {col}),{sums}
+    WITH stats AS (SELECT * FROM {{counts}}),{sums}
     cut AS (
       SELECT *, CASE WHEN (_v + _next) / 2 < _next THEN (_v + _next) / 2 ELSE _v END AS _mid
       FROM cum),
@@ -262,7 +266,7 @@ def _level_nodes(active: DataFrame, tree_cols: list[str], depth: int,
     FROM (SELECT *, _t0 > 0 AND _t1 > 0 AND _best IS NOT NULL
                     AND {str(may_split).upper()} AS _split FROM nodes)
     """
-    return sql_over(sql, rows=active)
+    return sql_over(sql, counts=counts)
 
 
 def _parent_path() -> Column:

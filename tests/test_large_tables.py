@@ -46,3 +46,14 @@ def test_a_tree_of_a_million_rows_costs_no_jobs_for_each_level(spark, monkeypatc
     grown = tree.grow_trees(rows, ["tree"], "id", "x", "y", "gini")
     nodes = {r.path: (r.count_0, r.count_1, r.threshold) for r in grown.nodes.collect()}
     assert nodes == {"": (687_500, 412_500, 4.5), "L": (687_500, 0, None), "R": (0, 412_500, None)}
+
+
+def test_few_distinct_values_are_not_cut_into_ranges(spark, monkeypatch):
+    def ranges(*args):
+        raise AssertionError("all rows were compared with the limits of value ranges")
+
+    monkeypatch.setattr(tree, "with_value_ranges", ranges)
+    rows = spark.range(60).selectExpr("id", "1 AS tree", "ARRAY(CAST(id % 3 AS DOUBLE)) AS x", "CAST(id % 3 > 1 AS INT) AS y")
+    grown = tree.grow_trees(rows, ["tree"], "id", "x", "y", "gini", large_node=50)
+    nodes = {r.path: (r.count_0, r.count_1, r.threshold) for r in grown.nodes.collect()}
+    assert nodes == {"": (40, 20, 1.5), "L": (40, 0, None), "R": (0, 20, None)}
