@@ -101,6 +101,21 @@ def test_passages_are_found_around_a_common_notice(spark):
     assert pairs == {frozenset((i, i + 1)) for i in range(40, 80, 2)}
 
 
+def test_passages_that_differ_by_a_word_are_found_around_a_common_notice(spark):
+    """Pairs share a passage but for one word, most of it in a notice that many other documents have too; all made up."""
+    notice = made_up(2122, 40)
+    texts = [f"{made_up(100 + i, 70)} {notice} {made_up(200 + i, 70)}" for i in range(40)]
+    for i in range(24):
+        before, after = made_up(300 + i, 8).split(), made_up(400 + i, 2)
+        other = [[*before[:5], "other", *before[6:]], [*before[:5], *before[6:]], [*before[:5], "other", *before[5:]]][i % 3]
+        texts += [f"{made_up(500 + i + 200 * k, 30 + i)} {' '.join(part)} {notice} {after} {made_up(600 + i + 200 * k, 30)}"
+                  for k, part in enumerate((before, other))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ids = {r[0]: r[1] for r in docs.select(passages.document_key(), "doc_id").collect()}
+    pairs = {frozenset((ids[r.doc], ids[r.other])) for r in passages.shared_passages(docs).collect()}
+    assert pairs == {frozenset((i, i + 1)) for i in range(40, 88, 2)}
+
+
 def test_every_copy_of_a_passage_is_found():
     """The other text has the passage once, as it is or with one word changed."""
     words = made_up(12, 60).split()
