@@ -96,9 +96,9 @@ class CareerTable:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.rollups = {spec.name: BatchStore(spark, f"{root}/{spec.name}", partial_schema(spec))
+        self.rollups = {spec.name: BatchStore(spark, f"{root}/{spec.name}", partial_schema(spec), ordered=False)
                         for spec in C.ROLLUPS}
-        self.labels = BatchStore(spark, f"{root}/labels", LABEL_PARTIAL)
+        self.labels = BatchStore(spark, f"{root}/labels", LABEL_PARTIAL, ordered=False)
         self.people = BatchStore(spark, f"{root}/people", T.StructType([
             T.StructField(C.KEY, T.StringType()), T.StructField("debut", T.StringType())]))
         schema = T.StructType([T.StructField(c, T.StringType() if c in (C.KEY, "debut", "inducted")

@@ -6,6 +6,10 @@ Writing a batch overwrites that batch's folder only, so replaying a batch
 the same id and the same rows) replaces its earlier attempt instead of adding
 to it.  Readers see the union of all batches; "latest row per key" reads give
 upsert semantics without a table format that supports MERGE.
+
+Only such reads need to know which batch was written last.  A store of partial
+results, which are merged in any order, is made with ``ordered=False``; writing
+to it costs the same however many batches it holds.
 """
 
 from __future__ import annotations
@@ -16,16 +20,17 @@ from pyspark.sql import types as T
 
 
 class BatchStore:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, ordered: bool = True):
         self.spark = spark
+        self.ordered = ordered
         self.root = root.rstrip("/")
         self.schema = schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Replace the rows of a batch; they count as newer than all rows written before."""
-        last = self.read().agg(F.max("written")).first()[0] or 0
+        """Replace the rows of a batch; in an ordered store they count as newer than all rows written before."""
+        number = (self.read().agg(F.max("written")).first()[0] or 0) + 1 if self.ordered else None
         (df.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-         .withColumn("written", F.lit(last + 1).cast("long"))
+         .withColumn("written", F.lit(number).cast("long"))
          .write.mode("overwrite").parquet(f"{self.root}/batch_id={int(batch_id)}"))
 
     def _exists(self) -> bool:
@@ -48,6 +53,8 @@ class BatchStore:
 
     def latest(self, keys: list[str], among: DataFrame | None = None) -> DataFrame:
         """The row written last for each key (of those in ``among``), whatever the order of the batch ids."""
+        if not self.ordered:
+            raise ValueError(f"{self.root} does not keep the order of its batches")
         rows = self.read() if among is None else self.read().join(among, keys, "left_semi")
         newest = F.max(F.struct("written", *(f.name for f in self.schema.fields))).alias("row")
         return rows.groupBy(*keys).agg(newest).select("row.*").drop("written")

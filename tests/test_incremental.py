@@ -35,6 +35,20 @@ def test_career_table_merged_backwards_equals_a_rebuild(spark, tmp_path):
     assert merged.exceptAll(rebuilt).count() == 0
 
 
+def test_partial_careers_are_written_without_reading_earlier_batches(spark, tmp_path, monkeypatch):
+    store = CareerTable(spark, str(tmp_path)).rollups["batting"]
+    rows = spark.createDataFrame([("a", 1990, *[1] * 9), (None, None, *[None] * 9)], store.schema)
+
+    def read():
+        raise AssertionError("the earlier batches were read")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "read", read)
+        for batch in (0, 1, 0):
+            store.write(rows, batch)
+    assert sorted((r.batch_id, r.playerID or "") for r in store.read().collect()) == [(0, ""), (0, "a"), (1, ""), (1, "a")]
+
+
 def test_stages_start_anew_when_sources_change(spark, tmp_path):
     for name in RAW_TABLES:
         scan_table(spark, data_dir("sf0.001"), name).write.parquet(str(tmp_path / f"{name}.parquet"))
