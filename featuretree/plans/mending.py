mended_career_table: move each season row once

Symptom: The mended career table shuffled over eight times as much data as it read.
Evidence: On the 0.11 GB tables it wrote and read 940 MB of shuffle. Each season row moved by its whole content to find repeats and again by player to meet the whole register.
Fix: Rows are dealt by player and season, where repeats are dropped and the season is summed without another shuffle. The sums then meet only the ids that the register lacks, which the planner broadcasts when they are few. Each task sorts its rows instead of holding whole rows as hash keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1435 -> 1522 s, shuffle 9.91 -> 6.36 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.25 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 818 -> 638 MB; at 6 GB of input CPU 6984 -> 5311 s, shuffle 63.38 -> 45.17 GB, spill 15.00 -> 0.00 GB, read 12.21 -> 13.59 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 1409 -> 1191 MB; with hot keys, at 1 GB of input CPU 1695 -> 1440 s, shuffle 9.53 -> 6.12 GB, spill 0.15 -> 0.00 GB, read 2.01 -> 2.21 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 949 -> 587 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featuretree.functions.columns import q
@@ -26,26 +26,41 @@ REPEATED, RESTATED, REKEYED, RESPELT = "repeated", "restated_outfield", "id_corr
 LOG_TABLE = "mended_career_log"
 
 
-def counted_rows(rows: DataFrame) -> DataFrame:
-    """The distinct rows, with the number of times each occurs in ``_copies``."""
-    return rows.groupBy(*(F.col(q(c)) for c in rows.columns)).agg(F.count("*").alias("_copies"))
+def counted_rows(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """The distinct rows, with the number of times each occurs in ``_copies``.
+
+    With ``by``, rows are dealt to tasks by these of their columns, so that they
+    need not move again to be grouped by them.  Each task then sorts its rows,
+    which takes less memory than tables of whole rows as keys.
+    """
+    columns = [F.col(q(c)) for c in rows.columns]
+    if by is None:
+        return rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    same = Window.partitionBy(*columns).orderBy(columns[0])
+    everything = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (rows.repartition(*by).withColumns({"_copies": F.count("*").over(everything), "_copy": F.row_number().over(same)})
+            .where(F.col("_copy") == 1).drop("_copy"))
 
 
-def mended_seasons(rows: DataFrame, measures: list[str], ids: DataFrame, restated: DataFrame | None = None) -> DataFrame:
+def mended_seasons(rows: DataFrame, measures: list[str], unknown: DataFrame, restated: DataFrame | None = None) -> DataFrame:
     """Sums by player and season of the distinct rows, apart for each reason to drop rows.
 
     ``_reason`` is NULL for rows that count.  ``_rows`` is how many distinct
-    rows a sum holds, ``_again`` how many repeats were left out.  ``restated``
-    holds the stints whose games another table counts already.
+    rows a sum holds, ``_again`` how many repeats were left out.  ``unknown``
+    holds the ids that the register lacks, ``restated`` the stints whose games
+    another table counts already.
     """
-    known = ids.withColumn("_known", F.lit(True))
-    marked = counted_rows(rows).join(known, C.KEY, "left")
-    reason = F.when(F.col("_known").isNull(), UNKNOWN_ID)
+    season = [C.KEY, C.PERIOD]
+    marked = counted_rows(rows, season)
+    restates = F.lit(False)
     if restated is not None:
         marked = marked.join(restated.withColumn("_restated", F.lit(True)), restated.columns, "left")
-        reason = reason.when(F.col("_restated"), RESTATED)
-    return marked.withColumn("_reason", reason).groupBy(C.KEY, C.PERIOD, "_reason").agg(
+        restates = F.col("_restated").isNotNull()
+    sums = marked.groupBy(*season, restates.alias("_restates")).agg(
         *(F.sum(m).alias(m) for m in measures), F.count("*").alias("_rows"), F.sum(F.col("_copies") - 1).alias("_again"))
+    reason = F.when(F.col(C.KEY).isNull() | F.col("_unknown"), UNKNOWN_ID).when(F.col("_restates"), RESTATED)
+    return (sums.join(unknown.withColumn("_unknown", F.lit(True)), C.KEY, "left")
+            .withColumn("_reason", reason).drop("_unknown", "_restates"))
 
 
 def mended_ballots(ballots: DataFrame, ids: DataFrame) -> DataFrame:
@@ -81,6 +96,8 @@ def mended_career_table(spark: SparkSession, base_dir: str) -> DataFrame:
             REPEATED: F.col("_copies") - 1, UNKNOWN_ID: F.when(player & F.col("_id").isNull(), one),
             REKEYED: F.when(kept & F.col("_exact").isNull(), one),
             RESPELT: F.when(kept & (F.col("_outcome") != F.col("inducted")), one)})]
+        unknown = scratch.store(C.all_seasons(spark, base_dir).select(C.KEY).where(F.col(C.KEY).isNotNull()).distinct()
+                                .join(ids, C.KEY, "left_anti"), "unknown-ids")
         careers = []
         for spec in C.ROLLUPS:
             seasons = {}
@@ -88,7 +105,7 @@ def mended_career_table(spark: SparkSession, base_dir: str) -> DataFrame:
                 rows = scan_table(spark, base_dir, name)
                 measures = [m for m, _ in spec.measures if m in rows.columns]
                 seasons[name] = scratch.store(
-                    mended_seasons(rows, measures, ids, outfield if name == SPLIT else None), f"mended-{name}")
+                    mended_seasons(rows, measures, unknown, outfield if name == SPLIT else None), f"mended-{name}")
                 logs.append(_log(seasons[name], name, {REPEATED: F.col("_again"), **{
                     reason: F.when(F.col("_reason") == reason, F.col("_rows")) for reason in (UNKNOWN_ID, RESTATED)}}))
             usable = {name: rows.where(F.col("_reason").isNull()).join(labels.select(C.KEY), C.KEY, "left_semi")

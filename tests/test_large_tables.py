@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from featuretree.operators import tree
 from featuretree.operators.relational import counted_rows
+from featuretree.plans import career as C
+from featuretree.plans.mending import mended_seasons
 from featuretree.plans.quality import split_by_register
 from featuretree.session import materialize
 from featuretree.streaming.store import BatchStore
@@ -27,6 +29,22 @@ def test_rows_are_counted_in_many_tasks(spark):
     assert found.columns == ["k", "s.t", "x", "n"]
 
 
+def test_season_rows_move_once_to_be_mended(spark):
+    rows = spark.createDataFrame(
+        [("a", 1990, 1, 5, "x"), ("a", 1990, 1, 5, "x"), ("a", 1990, 1, 5, None), ("a", 1990, 1, 5, None), ("a", 1990, 2, None, "x"),
+         ("a", None, 1, 1, "x"), ("u", 1990, 1, 7, "x"), (None, 1990, 1, 3, "x"), (None, 1990, 1, 3, "x")],
+        "playerID string, yearID int, stint int, G int, note string")
+    unknown = materialize(spark.createDataFrame([("u",)], "playerID string"), "unknown")
+    stints = materialize(spark.createDataFrame([("a", 1990, 2), ("u", 1990, 1)], "playerID string, yearID int, stint int"), "stints")
+    sums = mended_seasons(rows, ["G"], unknown)
+    assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    columns = [C.KEY, C.PERIOD, "_reason", "G", "_rows", "_again"]
+    others = {("a", None, None, 1, 1, 0), ("u", 1990, "unknown_id", 7, 1, 0), (None, 1990, "unknown_id", 3, 1, 1)}
+    assert {tuple(r) for r in sums.select(columns).collect()} == others | {("a", 1990, None, 10, 3, 2)}
+    assert {tuple(r) for r in mended_seasons(rows, ["G"], unknown, stints).select(columns).collect()} == others | {
+        ("a", 1990, None, 10, 2, 2), ("a", 1990, "restated_outfield", None, 1, 0)}
+
+
 def test_latest_rows_of_some_keys(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path / "store"), spark.createDataFrame([], "k string, v int").schema)
     for batch, value in ((1, 10), (0, 20)):
