league_top_ten_seasons: rank leagues without sorting every player

Symptom: Finding the league's ten best spilled to disk.
Evidence: With a heap of 1.2 GB on the 0.05 GB tables, Spark's event log showed 537 MB spilled: tasks held up to half a million whole rows as hash keys to drop repeats, and then sorted the values of all players in ten measures to rank them.
Fix: Rows are dealt by player and season in smaller tasks that sort them to drop repeats, and the seasons are summed there without another shuffle. Players are counted by value to find the lowest value that makes each league's top ten, so the ranking sorts only these counts. The mended career table uses the same step to drop repeats.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 954 -> 709 s, shuffle 3.64 -> 2.67 GB, spill 1.49 -> 0.00 GB, read 1.65 -> 1.24 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 906 -> 187 MB; at 6 GB of input CPU 5475 -> 3342 s, shuffle 22.43 -> 16.07 GB, spill 17.27 -> 8.81 GB, read 9.88 -> 7.43 GB, longest task 72 -> 26 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 1085 -> 880 s, shuffle 3.41 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.12 GB, longest task 71 -> 14 s, peak JVM execution memory of a task 906 -> 189 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuretree.functions.columns import q
@@ -72,14 +72,29 @@ def not_in_null_safe(df: DataFrame, column: str, excluded: DataFrame,
                                                     "left_anti")
 
 
-def counted_rows(df: DataFrame, name: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def copies_counted(dealt: DataFrame, name: str) -> DataFrame:
+    """The different rows of ``dealt``, where equal rows are in one partition already, and as ``name`` how often each occurs.
+
+    Each task sorts its rows, which takes less memory than tables of whole rows as keys.
+    """
+    columns = [F.col(q(c)) for c in dealt.columns]
+    same = Window.partitionBy(*columns).orderBy(columns[0])
+    everything = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (dealt.withColumns({name: F.count(F.lit(1)).over(everything), "_copy": F.row_number().over(same)})
+            .where(F.col("_copy") == 1).drop("_copy"))
+
+
+def counted_rows(df: DataFrame, name: str, rows_per_task: int = ROWS_PER_TASK, by: Sequence[str] | None = None) -> DataFrame:
     """The different rows of ``df``, NULL equal to NULL, and as ``name`` how often each occurs.
 
     Whole rows are long keys, so they are dealt to tasks by their content before
     they are counted, few enough for the memory of one.  Floating-point columns
-    come back as text, which Spark can group by as they are dealt.
+    come back as text, which Spark can group by as they are dealt.  Rows dealt
+    ``by`` some of their columns need not move again to be grouped by them.
     """
     columns = [(F.col(q(c)) + F.lit(0.0)).cast("string").alias(c) if kind in ("double", "float") else F.col(q(c)) for c, kind in df.dtypes]
     tasks = max(1, math.ceil(df.count() / rows_per_task))
+    if by is not None:
+        return copies_counted(df.select(*columns).repartition(tasks, *(F.col(q(c)) for c in by)), name)
     return (df.select(*columns).repartition(tasks, *(F.col(q(c)) for c in df.columns))
             .groupBy(*(F.col(q(c)) for c in df.columns)).agg(F.count(F.lit(1)).alias(name)))

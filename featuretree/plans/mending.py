@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretree.functions.columns import q
-from featuretree.operators.relational import stack_sources
+from featuretree.operators.relational import copies_counted, stack_sources
 from featuretree.plans import career as C
 from featuretree.plans.quality import UNKNOWN_ID, near_register_ids, normal_id, people_debut_clean, register_ids
 from featuretree.session import ScratchTables
@@ -29,17 +29,11 @@ LOG_TABLE = "mended_career_log"
 def counted_rows(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
     """The distinct rows, with the number of times each occurs in ``_copies``.
 
-    With ``by``, rows are dealt to tasks by these of their columns, so that they
-    need not move again to be grouped by them.  Each task then sorts its rows,
-    which takes less memory than tables of whole rows as keys.
+    Rows dealt to tasks ``by`` some of their columns need not move again to be grouped by them.
     """
-    columns = [F.col(q(c)) for c in rows.columns]
-    if by is None:
-        return rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    same = Window.partitionBy(*columns).orderBy(columns[0])
-    everything = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (rows.repartition(*by).withColumns({"_copies": F.count("*").over(everything), "_copy": F.row_number().over(same)})
-            .where(F.col("_copy") == 1).drop("_copy"))
+    if by is not None:
+        return copies_counted(rows.repartition(*by), "_copies")
+    return rows.groupBy(*(F.col(q(c)) for c in rows.columns)).agg(F.count("*").alias("_copies"))
 
 
 def mended_seasons(rows: DataFrame, measures: list[str], unknown: DataFrame, restated: DataFrame | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from featuretree.operators import tree
 from featuretree.operators.relational import counted_rows
 from featuretree.plans import career as C
+from featuretree.plans import league
 from featuretree.plans.mending import mended_seasons
 from featuretree.plans.quality import split_by_register
 from featuretree.session import materialize
@@ -45,6 +46,27 @@ def test_season_rows_move_once_to_be_mended(spark):
         ("a", 1990, None, 10, 2, 2), ("a", 1990, "restated_outfield", None, 1, 0)}
 
 
+def test_league_seasons_are_summed_where_their_rows_were_counted(spark, monkeypatch):
+    monkeypatch.setattr(league, "ROWS_PER_TASK", 2)
+    rows = spark.createDataFrame(
+        [("a", 1990, "AL", 5, 0.5), ("a", 1990, "AL", 5, 0.5), ("a", 1990, "AL", 5, None), ("a", 1990, "NL", None, None),
+         ("b", None, None, 1, 0.0), ("b", None, None, 1, -0.0)], "playerID string, yearID int, lgID string, W int, ERA double")
+    sums = league.season_values(rows, {"W": "W"})
+    assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in sums.collect()} == {("a", 1990, "AL", 10), ("a", 1990, "NL", None), ("b", None, None, 1)}
+
+
+def test_top_seasons_are_found_without_sorting_all_players(spark):
+    seasons = [("a", 1990, "AL", 9), ("b", 1990, "AL", 7), ("c", 1990, "AL", 7), ("d", 1990, "AL", 6), ("a", 1990, "NL", 1),
+               ("b", 1990, "NL", 0), ("c", 1990, "NL", None), ("a", None, "AL", 2), ("b", 1990, None, 50)]
+    values = spark.createDataFrame([(p, y, lg, "HR", v) for p, y, lg, v in seasons],
+                                   "playerID string, yearID int, lgID string, measure string, value long")
+    top = league.top_seasons(values, 2)
+    assert "Window" not in top._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.playerID, r.lgID, r.value) for r in top.collect()) == [
+        ("a", "AL", 2), ("a", "AL", 9), ("a", "NL", 1), ("b", "AL", 7), ("c", "AL", 7)]
+
+
 def test_latest_rows_of_some_keys(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path / "store"), spark.createDataFrame([], "k string, v int").schema)
     for batch, value in ((1, 10), (0, 20)):
