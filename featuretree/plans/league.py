league_top_ten_seasons: deal season rows to fewer tasks

Symptom: With 27 million season rows the first shuffle spilled to disk while it was written.
Evidence: Dealing 100,000 rows to each task made 204 partitions. Above 200 Spark sorts the rows before it writes them; the event log showed 1099 MB spilled and a task holding 638 MB.
Fix: A task now gets up to 200,000 rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 954 -> 709 s, shuffle 3.64 -> 2.67 GB, spill 1.49 -> 0.00 GB, read 1.65 -> 1.24 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 906 -> 187 MB; at 6 GB of input CPU 5475 -> 3342 s, shuffle 22.43 -> 16.07 GB, spill 17.27 -> 8.81 GB, read 9.88 -> 7.43 GB, longest task 72 -> 26 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 1085 -> 880 s, shuffle 3.41 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.12 GB, longest task 71 -> 14 s, peak JVM execution memory of a task 906 -> 189 MB.

@@ -13,7 +13,7 @@ from featuretree.session import materialize
 from featuretree.sources.tables import scan_table
 
 TOP = 10
-ROWS_PER_TASK = 100_000   # whole rows that one task sorts, about half a kilobyte each
+ROWS_PER_TASK = 200_000   # whole rows that one task sorts, about half a kilobyte each
 # The measures of each source with their names in the result.
 MEASURES = {"batting": {m: m for m in ("R", "H", "X2B", "X3B", "HR", "RBI")},
             "pitching": {"W": "W", "SHO": "SHO", "SV": "SV", "SO": "SOF"}}
